@@ -21,6 +21,16 @@ def assert_unique(df: DataFrame, keys: Sequence[str]) -> None:
         raise AssertionError(f"key {dup[0].asDict()} occurs more than once")
 
 
+def unique_key_rows(df: DataFrame, keys: Sequence[str]) -> int:
+    """Row count of ``df``, failing when ``keys`` repeat (one pass)."""
+    per_key = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
+    row = per_key.agg(F.max("_n").alias("worst"), F.sum("_n").alias("rows")).collect()[0]
+    if row["worst"] is not None and row["worst"] > 1:
+        dup = duplicate_keys(df, keys).limit(1).collect()
+        raise AssertionError(f"key {dup[0].asDict() if dup else keys} occurs more than once")
+    return int(row["rows"] or 0)
+
+
 def row_count(df: DataFrame) -> int:
     return df.count()
 

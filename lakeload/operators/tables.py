@@ -16,7 +16,7 @@ from __future__ import annotations
 import re
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -116,15 +116,20 @@ class VersionedTable:
         the previous version until ``_SUCCESS`` lands.
         """
         version = version or self.next_version()
-        df.write.mode("errorifexists").parquet(self.version_path(version))
+        write_counted(df, self.version_path(version))
         return version
 
-    def stage(self, df: DataFrame, run_name: str) -> DataFrame:
+    def write_version_counted(self, df: DataFrame, version: int) -> int:
+        """Write ``df`` as ``version`` and return the rows written."""
+        return write_counted(df, self.version_path(version))
+
+    def stage(self, df: DataFrame, run_name: str) -> tuple[DataFrame, int]:
         """Materialise a pending batch under a per-run name and read it back,
-        so that checks and the merge read fixed input and lineage is cut."""
+        so that checks and the merge read fixed input and lineage is cut.
+        Returns the staged frame and its row count (gathered while writing)."""
         path = f"{self.root}/_staging/{run_name}-{uuid.uuid4().hex[:8]}"
-        df.write.mode("errorifexists").parquet(path)
-        return self.spark.read.parquet(path)
+        rows = write_counted(df, path)
+        return self.spark.read.parquet(path), rows
 
     def side_table(self, suffix: str) -> "VersionedTable":
         """A table stored next to this one (for example its rejects)."""
@@ -141,6 +146,14 @@ class VersionedTable:
         return publish_path(self.spark, name, self.version_path(version))
 
 
+def write_counted(df: DataFrame, path: str) -> int:
+    """Write ``df`` as Parquet into the new folder ``path`` and return the
+    number of rows written, counted by the writing pass itself."""
+    obs = Observation(f"rows-{uuid.uuid4().hex[:8]}")
+    df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("errorifexists").parquet(path)
+    return int(obs.get["rows"])
+
+
 def publish_path(spark: SparkSession, name: str, path: str) -> str:
     """Expose the Parquet folder at ``path`` as the view ``name``.
 

@@ -86,7 +86,8 @@ def upsert_latest(target: DataFrame, batch: DataFrame, keys: Sequence[str], orde
     t = _prefixed(target, _T).withColumn(_T + "_here", F.lit(True))
     b = _prefixed(batch, _B).withColumn(_B + "_here", F.lit(True))
     on = _key_match(t, b, keys, _T, _B, null_safe_keys)
-    b_wins = greater_or_equal([F.col(_B + c) for c in order], [F.col(_T + c) for c in order])
+    b_wins = (greater_or_equal([F.col(_B + c) for c in order], [F.col(_T + c) for c in order])
+              if order else F.lit(True))
     if batch_rows is not None and batch_rows <= broadcast_limit:
         bb = F.broadcast(b)
         matched = t.join(bb, on, "inner")

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from lakeload.operators.audit import assert_unique, duplicate_keys
+from lakeload.operators.audit import duplicate_keys, unique_key_rows
 from lakeload.operators.choose import greater, pick_greatest
 from lakeload.operators.incremental import listed_files, new_files, rows_of_files
 from lakeload.operators.incremental import new_file_rows as rows_in_files
@@ -372,7 +372,10 @@ class EntityTable:
         self.variant = variant
         self.name = name or (TARGET_NAME if variant == "upsert" else MERGE_TARGET_NAME)
         self.table = VersionedTable(spark, root, self.name)
-        self._load_id = 0
+        self._dim = None
+        # Incremental runs keep ids unique by construction; set this to also
+        # re-check every written version (one extra aggregation per run).
+        self.validate_runs = False
 
     # schema of the stored rows
     def schema(self) -> T.StructType:
@@ -390,10 +393,25 @@ class EntityTable:
     def _shape(self, chosen: DataFrame) -> DataFrame:
         return as_text_amount(chosen) if self.variant == "upsert" else chosen
 
+    def dimension(self, postal: DataFrame) -> DataFrame:
+        """The distinct postal dimension, size-checked and marked for
+        broadcast once per table object and postal frame."""
+        key = id(postal)
+        if self._dim is None or self._dim[0] != key:
+            dim, _ = checked_broadcast(postal_dimension(postal))
+            self._dim = (key, dim)
+        return self._dim[1]
+
+    def _candidates(self, records: DataFrame, postal: DataFrame) -> DataFrame:
+        dim = self.dimension(postal)
+        enriched = records.select(*RECORD_COLUMNS).join(dim, "pincode", "inner") \
+            .select(*ENRICHED_COLUMNS)
+        return choose_latest(enriched)
+
     def _commit(self, batch: DataFrame, merged_with: DataFrame | None, pending: int,
-                run_date) -> tuple[int, int]:
+                run_date, validate: bool = True) -> tuple[int, int]:
         """Write the next version (the batch alone, or merged into the current
-        rows), validate unique ids and publish it."""
+        rows), optionally validate that ids are unique, and publish it."""
         version = self.table.next_version()
         stamped = stamp_load(batch, version, run_date)
         if merged_with is None:
@@ -403,18 +421,17 @@ class EntityTable:
         else:
             assert_unique_keys(stamped, ["id"])
             out = merge_into(merged_with, stamped, ["id"], batch_rows=pending)
-        self.table.write_version(out, version)
-        written = self.table.read(version=version)
-        assert_unique(written, ["id"])
+        target_rows = self.table.write_version_counted(out, version)
+        if validate:
+            target_rows = unique_key_rows(self.table.read(version=version), ["id"])
         self.table.publish()
-        return version, written.count()
+        return version, target_rows
 
     def load_full(self, records: DataFrame, postal: DataFrame, run_date=None) -> RunReport:
         """Replace the whole table with the latest matched version per id.
         An empty batch leaves the table untouched."""
-        chosen = self._shape(choose_latest(enrich_records(records, postal)))
-        staged = self.table.stage(chosen, "full")
-        pending = staged.count()
+        chosen = self._shape(self._candidates(records, postal))
+        staged, pending = self.table.stage(chosen, "full")
         if pending == 0:
             return RunReport(run_date, "full", 0, None, 0, self.current().count(),
                              self.table.current_version(), False)
@@ -432,15 +449,19 @@ class EntityTable:
         target = self.current(with_meta=True)
         named = target.select(F.col("source_file").alias("file_path")).distinct()
         fresh = listing.select("file_path").distinct().join(named, "file_path", "left_anti")
+        fresh = fresh.withColumnRenamed("file_path", "source_file")
         n_new = fresh.count()
-        candidates = choose_latest(enrich_records(rows_of_files(records, fresh), postal))
-        batch = self._shape(_beating(candidates, target).select(*ENRICHED_COLUMNS))
-        staged = self.table.stage(batch, f"run-{run_date or 'adhoc'}")
-        pending = staged.count()
+        if n_new <= BROADCAST_ROW_LIMIT:
+            fresh = F.broadcast(fresh)
+        recs = records.join(fresh, "source_file", "left_semi")
+        cand, n_cand = self.table.stage(self._candidates(recs, postal), f"cand-{run_date or 'adhoc'}")
+        batch = self._shape(_beating(cand, target, n_cand).select(*ENRICHED_COLUMNS))
+        staged, pending = self.table.stage(batch, f"run-{run_date or 'adhoc'}")
         if pending == 0:
             return RunReport(run_date, "incremental", n_new, None, 0, target.count(),
                              self.table.current_version(), False)
-        version, target_rows = self._commit(staged, target, pending, run_date)
+        version, target_rows = self._commit(staged, target, pending, run_date,
+                                            validate=self.validate_runs)
         return RunReport(run_date, "incremental", n_new, None, pending, target_rows, version, True)
 
     def load(self, mode: str, records: DataFrame, postal: DataFrame,
@@ -455,7 +476,7 @@ class EntityTable:
         raise ValueError("mode is 'full' or 'incremental'")
 
 
-def _beating(candidates: DataFrame, target: DataFrame) -> DataFrame:
+def _beating(candidates: DataFrame, target: DataFrame, n_candidates: int) -> DataFrame:
     """Candidates greater, by the enriched tie rule, than the target row of
     their id, or whose id the target lacks.
 
@@ -467,38 +488,60 @@ def _beating(candidates: DataFrame, target: DataFrame) -> DataFrame:
     t = target.select("id", *[F.col(c).alias("_t_" + c) for c in ENRICHED_ORDER])
     t = t.withColumn("_t_amount", F.col("_t_amount").cast("decimal(18,2)"))
     beats = greater([F.col(c) for c in ENRICHED_ORDER], [F.col("_t_" + c) for c in ENRICHED_ORDER])
-    small, is_small = checked_broadcast(candidates, BROADCAST_ROW_LIMIT)
-    if not is_small:
+    if n_candidates > BROADCAST_ROW_LIMIT:
         paired = candidates.join(t.withColumn("_t_here", F.lit(True)), "id", "left")
         return paired.where(F.col("_t_here").isNull() | beats).select(*candidates.columns)
-    matched = t.join(small, "id", "inner")
+    matched = t.join(F.broadcast(candidates), "id", "inner")
     winners = matched.where(beats).select(*candidates.columns)
     unseen = candidates.join(matched.select("id"), "id", "left_anti")
     return winners.unionByName(unseen)
 
 
-def arrival_days(landing: DataFrame, feed: str, through_day=None) -> list[dt.date]:
-    """The UTC days with at least one arrival of ``feed`` (one per daily run)."""
+def arrival_days(landing: DataFrame, feed: str) -> list[dt.date]:
+    """The UTC days with at least one arrival of ``feed`` (one per daily run;
+    a calendar's worth of dates, not data)."""
     days = landing.where(F.col("feed") == feed).select(F.to_date("arrived_at").alias("d")).distinct()
-    if through_day is not None:
-        days = days.where(F.col("d") <= F.lit(through_day).cast("date"))
     return sorted(r.d for r in days.collect())
 
 
+_REPLAYS: dict = {}
+
+
 def replay_daily_runs(spark: SparkSession, tables_dir: str, variant: str = "upsert",
-                      through_day=None) -> tuple[EntityTable, list[RunReport]]:
+                      reuse: bool = True) -> tuple[EntityTable, list[RunReport]]:
     """Run the incremental load once per arrival day, in day order, from an
-    empty target, each run seeing the files landed by its day."""
+    empty target, each run seeing the files landed by its day.
+
+    The table keeps every run's version, so one replay answers "the table
+    after all runs", "as of a day" and "changed since a day". With ``reuse``
+    a replay already built in this session for the same inputs is returned.
+    """
+    key = (spark.sparkContext.applicationId, tables_dir, variant)
+    if reuse and key in _REPLAYS:
+        return _REPLAYS[key]
     t = _tables(spark, tables_dir)
     records, postal, landing = t.read("entity_records"), t.read("pincode_master"), t.read("landing_files")
     table = EntityTable(spark, new_run_dir(spark, f"entities-{variant}"), variant)
     reports = []
-    for day in arrival_days(landing, ENTITY_FEED, through_day):
+    for day in arrival_days(landing, ENTITY_FEED):
         listing = listed_files(landing, ENTITY_FEED, through_day=day)
         reports.append(table.load_incremental(records, postal, listing, run_date=day))
+    _REPLAYS[key] = (table, reports)
     return table, reports
 
 
+def clear_replays() -> None:
+    """Forget replays built earlier in this process."""
+    _REPLAYS.clear()
+
+
+def version_as_of(reports: list[RunReport], day) -> int | None:
+    """The table version current after the last run on or before ``day``."""
+    done = [r.version for r in reports
+            if r.run_date is not None and r.run_date <= day and r.version is not None]
+    return max(done) if done else None
+
+
 def _full_table(spark: SparkSession, tables_dir: str, variant: str) -> EntityTable:
     t = _tables(spark, tables_dir)
     table = EntityTable(spark, new_run_dir(spark, f"entities-{variant}"), variant)
@@ -564,9 +607,13 @@ NEW_FILES_SOURCE_DAY = dt.date(2024, 3, 15)
 
 
 def entity_table_as_of(spark: SparkSession, tables_dir: str, day=AS_OF_DAY) -> DataFrame:
-    """The incremental table as it stood after the last run on or before ``day``."""
-    table, _ = replay_daily_runs(spark, tables_dir, "upsert", through_day=day)
-    return table.current()
+    """The incremental table as it stood after the last run on or before
+    ``day``: a read of the version that run left current."""
+    table, reports = replay_daily_runs(spark, tables_dir, "upsert")
+    version = version_as_of(reports, day)
+    if version is None:
+        return spark.createDataFrame([], table.schema()).drop("_load_id", LOAD_DATE)
+    return table.table.read(version=version)
 
 
 ENTITY_TABLE_AS_OF_SQL = INGEST_ENTITIES_FULL_SQL.replace(
