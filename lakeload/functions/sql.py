@@ -13,6 +13,7 @@
 
 from __future__ import annotations
 
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -103,15 +104,15 @@ class LookupFunction:
         old, self._bc = self._bc, self.spark.sparkContext.broadcast(mapping)
         bc, default = self._bc, self.default
 
-        import pandas as pd
-
         @F.pandas_udf(T.IntegerType())
         def lookup(codes_s: pd.Series) -> pd.Series:
             table = bc.value
             out = codes_s.map(table)
             return out.fillna(default).astype("int32")
 
-        self.spark.udf.register(self.name, lookup)
+        # Marked nondeterministic only so the optimizer does not copy the
+        # call into a filter above it: each row is looked up once.
+        self.spark.udf.register(self.name, lookup.asNondeterministic())
         if old is not None:
             old.unpersist()
         return self.name
