@@ -97,8 +97,9 @@ class VersionedTable:
         if version is None:
             if schema is None:
                 raise FileNotFoundError(f"no committed version under {self.root}")
-            return self.spark.createDataFrame([], schema)
-        df = self.spark.read.parquet(self.version_path(version))
+            df = self.spark.createDataFrame([], schema)
+        else:
+            df = self.spark.read.parquet(self.version_path(version))
         if not with_meta:
             df = df.drop(*[c for c in META_COLUMNS if c in df.columns])
         return df

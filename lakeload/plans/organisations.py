@@ -278,15 +278,17 @@ def publish_csv(spark: SparkSession, csv_path: str, name: str = PUBLISHED_TABLE,
     the managed table ``name`` with it and list the catalog.
 
     Returns the published table, the input row count and the table listing.
-    The table's database is created under the shared work folder when it
-    does not exist yet.
+    When the table's database does not exist yet it is created under the
+    shared work folder, in a location owned by this application, so a
+    catalog that ends with the session never meets an orphaned folder.
     """
     rows = read_csv_text(spark, csv_path)
     rows.createOrReplaceTempView(view)
     n_input = spark.table(view).count()
     if "." in name:
         db = name.rsplit(".", 1)[0]
-        location = work_dir(spark, "warehouse", f"{db}.db")
+        app = spark.sparkContext.applicationId
+        location = work_dir(spark, f"warehouse-{app}", f"{db}.db")
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {db} LOCATION '{location}'")
     save_as_managed_table(spark, spark.table(view), name)
     db = name.rsplit(".", 1)[0] if "." in name else None

@@ -97,7 +97,10 @@ def read_csv_text(spark: SparkSession, path: str, columns: list[str] | None = No
     field is null and a quoted empty field is empty text. With ``columns``
     the schema is declared instead of taken from the header.
     """
+    # The null marker is a field holding only NUL, so an unquoted empty field
+    # stays null while a quoted empty one ("") reads as empty text.
     reader = (spark.read.option("header", True).option("multiLine", True)
+              .option("nullValue", "\u0000")
               .option("escape", '"').option("inferSchema", False)
               .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
               .option("enforceSchema", False))
