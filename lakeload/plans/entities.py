@@ -741,13 +741,35 @@ def approx_distinct_entities_by_state(spark: SparkSession, tables_dir: str) -> D
         F.count(F.lit(1)).alias("n_rows"))
 
 
-def approx_amount_quantiles_by_state(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Approximate median, 90th and 99th percentile of amount per state."""
-    enriched = enrich_entities_by_pincode(spark, tables_dir).where(F.col("amount").isNotNull())
-    q = F.percentile_approx("amount", [0.5, 0.9, 0.99], 10_000)
-    return (enriched.groupBy("statename").agg(q.alias("_q"), F.count(F.lit(1)).alias("n"))
-            .select("statename", *[F.col("_q")[i].cast("decimal(18,2)").alias(name)
-                                   for i, name in enumerate(["p50", "p90", "p99"])], "n"))
+# Groups up to this size get the exact nearest-rank value from a sorted list
+# (bounded memory); larger groups use the streaming quantile summary, whose
+# rank error (n / accuracy + 1) then stays within 1% of the group size.
+EXACT_QUANTILE_GROUP = 10_000
+QUANTILE_ACCURACY = 10_000
+
+
+def approx_amount_quantiles_by_state(spark: SparkSession, tables_dir: str,
+                                     quantiles=(0.5, 0.9, 0.99)) -> DataFrame:
+    """Median, 90th and 99th percentile of amount per state: a value of the
+    group whose rank is within 1% of the group size of q times that size."""
+    enriched = (enrich_entities_by_pincode(spark, tables_dir)
+                .where(F.col("amount").isNotNull()).select("statename", "amount"))
+    sizes = enriched.groupBy("statename").agg(F.count(F.lit(1)).alias("_n"))
+    sizes = sizes.select(F.col("statename").alias("_s"), "_n")
+    sizes, _ = checked_broadcast(sizes)
+    sized = enriched.join(sizes, enriched["statename"].eqNullSafe(sizes["_s"])).drop("_s")
+    agg = sized.groupBy("statename").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.percentile_approx("amount", list(quantiles), QUANTILE_ACCURACY).alias("_approx"),
+        F.sort_array(F.collect_list(F.when(F.col("_n") <= EXACT_QUANTILE_GROUP, F.col("amount"))))
+        .alias("_sorted"))
+    cols = []
+    for i, (q, name) in enumerate(zip(quantiles, ["p50", "p90", "p99"])):
+        rank = F.greatest(F.lit(1), F.least(F.col("n"), F.round(F.col("n") * F.lit(q)))).cast("int")
+        exact = F.element_at(F.col("_sorted"), rank)
+        cols.append(F.when(F.col("n") <= EXACT_QUANTILE_GROUP, exact)
+                    .otherwise(F.col("_approx")[i]).cast("decimal(18,2)").alias(name))
+    return agg.select("statename", *cols, "n")
 
 
 def run_reports_frame(spark: SparkSession, reports: list[RunReport]) -> DataFrame:
