@@ -23,6 +23,7 @@ from lakeload.operators.incremental import listed_files, new_files, rows_of_file
 from lakeload.operators.incremental import new_file_rows as rows_in_files
 from lakeload.operators.join import BROADCAST_ROW_LIMIT, checked_broadcast, distinct_dimension, enrich, key_presence
 from lakeload.operators.neighbours import with_neighbours
+from lakeload.operators.schema import aligned_schema, conform
 from lakeload.operators.tables import LOAD_DATE, VersionedTable, stamp_load
 from lakeload.operators.upsert import assert_unique_keys, merge_into, upsert_latest
 from lakeload.functions.text import decimal_text, normalised_label, strip_space
@@ -403,9 +404,14 @@ class EntityTable:
         return self._dim[1]
 
     def _candidates(self, records: DataFrame, postal: DataFrame) -> DataFrame:
+        """Chosen row per id. Record columns beyond the standard ones are
+        carried along (they join the final tie rule), so a feed that starts
+        sending a new field evolves the table."""
         dim = self.dimension(postal)
-        enriched = records.select(*RECORD_COLUMNS).join(dim, "pincode", "inner") \
-            .select(*ENRICHED_COLUMNS)
+        extra = [c for c in records.columns if c not in RECORD_COLUMNS and not c.startswith("_")
+                 and c not in DIMENSION_ATTRS]
+        enriched = records.select(*RECORD_COLUMNS, *extra).join(dim, "pincode", "inner") \
+            .select(*ENRICHED_COLUMNS, *extra)
         return choose_latest(enriched)
 
     def _commit(self, batch: DataFrame, merged_with: DataFrame | None, pending: int,
@@ -414,6 +420,11 @@ class EntityTable:
         rows), optionally validate that ids are unique, and publish it."""
         version = self.table.next_version()
         stamped = stamp_load(batch, version, run_date)
+        if merged_with is not None and merged_with.columns != stamped.columns:
+            # Schema evolution: columns either side lacks are null-filled,
+            # numeric types widen losslessly, anything else fails here.
+            schema = aligned_schema(merged_with.schema, stamped.schema)
+            merged_with, stamped = conform(merged_with, schema), conform(stamped, schema)
         if merged_with is None:
             out = stamped
         elif self.variant == "upsert":
@@ -455,7 +466,7 @@ class EntityTable:
             fresh = F.broadcast(fresh)
         recs = records.join(fresh, "source_file", "left_semi")
         cand, n_cand = self.table.stage(self._candidates(recs, postal), f"cand-{run_date or 'adhoc'}")
-        batch = self._shape(_beating(cand, target, n_cand).select(*ENRICHED_COLUMNS))
+        batch = self._shape(_beating(cand, target, n_cand))
         staged, pending = self.table.stage(batch, f"run-{run_date or 'adhoc'}")
         if pending == 0:
             return RunReport(run_date, "incremental", n_new, None, 0, target.count(),

@@ -143,3 +143,16 @@ def test_enrichment_broadcasts_and_choice_needs_no_window(spark, sf001):
     scan_plan = scan._jdf.queryExecution().executedPlan().toString()
     assert "PushedFilters: [IsNotNull(id), GreaterThan(id,5)]" in scan_plan
     assert "ReadSchema: struct<id:bigint,status:string>" in scan_plan
+
+
+def test_incremental_load_evolves_schema_for_new_record_columns(spark):
+    postal = _postal(spark)
+    table = EntityTable(spark, new_run_dir(spark, "t-evolve"))
+    day1 = _records(spark, [_rec(1, T1, "111", "5.00", "f1")])
+    table.load_incremental(day1, postal, _listing(spark, ["f1"]), run_date=dt.date(2024, 1, 1))
+    # The feed starts sending a new field on the second day.
+    day2 = _records(spark, [_rec(2, T2, "222", "6.00", "f2")]).withColumn("segment", F.lit("retail"))
+    table.load_incremental(day2, postal, _listing(spark, ["f1", "f2"]), run_date=dt.date(2024, 1, 2))
+    got = {r["id"]: r.asDict() for r in table.current().collect()}
+    assert got[1]["segment"] is None and got[2]["segment"] == "retail"
+    assert "segment" in spark.table(table.name).columns
