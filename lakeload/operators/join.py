@@ -9,15 +9,29 @@ from pyspark.sql import functions as F
 # tops out near 100k distinct rows; a few hundred thousand short rows stay
 # well under the executors' broadcast budget.
 BROADCAST_ROW_LIMIT = 500_000
+# A side whose planned size, times a generous in-memory expansion of
+# compressed files, stays under this many bytes is broadcast without a count.
+BROADCAST_BYTE_LIMIT = 256 << 20
+MEMORY_EXPANSION = 10
+
+
+def planned_size_bytes(df: DataFrame) -> int:
+    """The optimizer's size estimate for ``df`` (no job is run)."""
+    size = df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return int(size) if isinstance(size, int) else int(str(size.toString()))
 
 
 def checked_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> tuple[DataFrame, bool]:
-    """Mark ``df`` for broadcast when it has at most ``max_rows`` rows.
+    """Mark ``df`` for broadcast when its size is proven small.
 
-    The count is one cheap job over a small side. Beyond the limit the frame
-    is returned unmarked and the join falls back to a shuffle join, where
-    adaptive execution can still split skewed keys.
+    The proof is the planned size (from file sizes, scaled for expansion in
+    memory) when that is clearly small, otherwise a row count capped at
+    ``max_rows + 1``. Beyond the limit the frame is returned unmarked and the
+    join falls back to a shuffle join, where adaptive execution can still
+    split skewed keys.
     """
+    if planned_size_bytes(df) * MEMORY_EXPANSION <= BROADCAST_BYTE_LIMIT:
+        return F.broadcast(df), True
     n = df.limit(max_rows + 1).count()
     if n <= max_rows:
         return F.broadcast(df), True

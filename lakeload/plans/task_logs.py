@@ -9,6 +9,7 @@ timestamp kept as raw text. Reports read times as ISO-8601 UTC instants.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,7 +19,7 @@ from pyspark.sql import types as T
 from lakeload.functions.paths import log_path_ids
 from lakeload.functions.text import normalised_label, strip_space
 from lakeload.functions.times import is_error_level, iso_utc_time, seconds_between
-from lakeload.operators.audit import duplicate_keys
+from lakeload.operators.audit import observed
 from lakeload.operators.choose import pick_greatest
 from lakeload.operators.incremental import listed_files
 from lakeload.operators.join import BROADCAST_ROW_LIMIT
@@ -419,9 +420,11 @@ class TaskLogTable:
         return version, rows
 
     def load_full(self, lines: DataFrame, run_date=None) -> LogRunReport:
-        """Overwrite the table with one row per key of ``lines``."""
-        staged, pending = self.table.stage(collapse_keys(table_rows(lines)), "full")
-        input_lines = lines.count()
+        """Overwrite the table with one row per key of ``lines``. The input
+        line count is gathered by the staging pass itself."""
+        counted, obs = observed(lines, f"log-input-{uuid.uuid4().hex[:8]}", n=F.count(F.lit(1)))
+        staged, pending = self.table.stage(collapse_keys(table_rows(counted)), "full")
+        input_lines = int(obs.get["n"])
         if pending == 0:
             return LogRunReport(run_date, "full", input_lines, 0, self.current().count(),
                                 self.table.current_version(), False)
