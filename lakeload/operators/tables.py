@@ -155,6 +155,17 @@ def write_counted(df: DataFrame, path: str) -> int:
     return int(obs.get["rows"])
 
 
+def ensure_database(spark: SparkSession, db: str) -> None:
+    """Create database ``db`` when missing, located under the shared work
+    folder in a place owned by this application (a catalog that ends with the
+    session then never meets an orphaned managed-table folder)."""
+    from lakeload.session import work_dir
+
+    app = spark.sparkContext.applicationId
+    location = work_dir(spark, f"warehouse-{app}", f"{db.replace('`', '')}.db")
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {db} LOCATION '{location}'")
+
+
 def publish_path(spark: SparkSession, name: str, path: str) -> str:
     """Expose the Parquet folder at ``path`` as the view ``name``.
 
@@ -164,8 +175,7 @@ def publish_path(spark: SparkSession, name: str, path: str) -> str:
     """
     parts = name.split(".")
     if len(parts) >= 2:
-        db = ".".join(f"`{p}`" for p in parts[:-1])
-        spark.sql(f"CREATE DATABASE IF NOT EXISTS {db}")
+        ensure_database(spark, ".".join(f"`{p}`" for p in parts[:-1]))
     quoted = ".".join(f"`{p}`" for p in parts)
     escaped = path.replace("`", "``")
     spark.sql(f"CREATE OR REPLACE VIEW {quoted} AS SELECT * FROM parquet.`{escaped}`")

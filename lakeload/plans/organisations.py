@@ -21,8 +21,8 @@ from lakeload.functions.sql import (
 from lakeload.functions.text import strip_space, website_host
 from lakeload.functions.times import epoch_millis_of_second
 from lakeload.operators.audit import duplicate_keys, observed
-from lakeload.operators.tables import VersionedTable, save_as_managed_table
-from lakeload.session import new_run_dir, work_dir
+from lakeload.operators.tables import VersionedTable, ensure_database, save_as_managed_table
+from lakeload.session import new_run_dir
 from lakeload.sources import zipcsv
 from lakeload.sources.files import ORGANISATION_COLUMNS, TableFolder, read_csv_inferred, read_csv_text
 
@@ -286,10 +286,7 @@ def publish_csv(spark: SparkSession, csv_path: str, name: str = PUBLISHED_TABLE,
     rows.createOrReplaceTempView(view)
     n_input = spark.table(view).count()
     if "." in name:
-        db = name.rsplit(".", 1)[0]
-        app = spark.sparkContext.applicationId
-        location = work_dir(spark, f"warehouse-{app}", f"{db}.db")
-        spark.sql(f"CREATE DATABASE IF NOT EXISTS {db} LOCATION '{location}'")
+        ensure_database(spark, name.rsplit(".", 1)[0])
     save_as_managed_table(spark, spark.table(view), name)
     db = name.rsplit(".", 1)[0] if "." in name else None
     listing = spark.sql(f"SHOW TABLES IN {db}" if db else "SHOW TABLES")
