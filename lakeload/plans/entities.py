@@ -786,3 +786,21 @@ def approx_amount_quantiles_by_state(spark: SparkSession, tables_dir: str,
 def run_reports_frame(spark: SparkSession, reports: list[RunReport]) -> DataFrame:
     """Run reports as a small frame (one row per run)."""
     return spark.createDataFrame([asdict(r) for r in reports])
+
+
+# --------------------------------------------------------------------------
+# file-based job entry
+# --------------------------------------------------------------------------
+def run_entity_job(spark: SparkSession, landing: str, postal_csv: str, target_root: str,
+                   mode: str = "incremental", variant: str = "upsert",
+                   file_in_data: bool = False, run_date=None) -> RunReport:
+    """One run of the entity load over files: the landing folder of JSON
+    records (declared schema; each record tagged with its file URI unless
+    the records carry ``source_file`` themselves) and the postal master CSV
+    (header, all text). ``mode`` is 'full' or 'incremental'."""
+    from lakeload.sources.files import ENTITY_SCHEMA, read_csv_text, read_json_landing, with_schema_field
+
+    schema = with_schema_field(ENTITY_SCHEMA, "source_file") if file_in_data else ENTITY_SCHEMA
+    records = read_json_landing(spark, landing, schema, lineage=not file_in_data)
+    postal = read_csv_text(spark, postal_csv)
+    return EntityTable(spark, target_root, variant).load(mode, records, postal, run_date=run_date)

@@ -504,3 +504,21 @@ def task_log_changes_since(spark: SparkSession, tables_dir: str, day=CHANGES_SIN
     return (current.where(F.col(LOAD_DATE) > F.lit(day).cast("date"))
             .select("dag_id", "run_id", "task_id", "timestamp", "source_file", "event", "level",
                     F.col(LOAD_DATE).alias("load_date")))
+
+
+def run_task_log_job(spark: SparkSession, landing: str, target_root: str, mode: str = "incremental",
+                     file_in_data: bool = False, run_date=None) -> LogRunReport:
+    """One run of the task-log load over a landing folder of JSON log lines
+    (declared schema, so absent nested fields read as null; each line tagged
+    with its file URI unless the lines carry ``log_file``)."""
+    from lakeload.sources.files import TASK_LOG_SCHEMA, read_json_landing, with_schema_field
+
+    schema = with_schema_field(TASK_LOG_SCHEMA, "log_file") if file_in_data else TASK_LOG_SCHEMA
+    lines = read_json_landing(spark, landing, schema, file_col="log_file", lineage=not file_in_data)
+    table = TaskLogTable(spark, target_root)
+    if mode == "full":
+        return table.load_full(lines, run_date)
+    if mode == "incremental":
+        listing = lines.select(F.col("log_file").alias("file_path")).distinct()
+        return table.load_incremental(lines, listing, run_date)
+    raise ValueError("mode is 'full' or 'incremental'")

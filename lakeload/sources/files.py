@@ -68,13 +68,16 @@ def with_schema_field(schema: T.StructType, name: str) -> T.StructType:
 
 def read_json_landing(spark: SparkSession, path: str | list[str], schema: T.StructType,
                       file_col: str = "source_file", lineage: bool = True) -> DataFrame:
-    """JSON lines under ``path`` with a declared schema.
+    """JSON lines anywhere under ``path`` (host sub-folders included) with a
+    declared schema.
 
     With ``lineage`` each row gets ``file_col`` = the URI of its file. Without
     it the rows must carry ``file_col`` themselves (declare it in ``schema``).
+    Folder names such as ``dag_id=...`` are not read as partition columns.
     """
     reader = (spark.read.schema(schema)
               .option("timestampNTZFormat", TIMESTAMP_NTZ_FORMAT)
+              .option("recursiveFileLookup", "true")
               .option("mode", "PERMISSIVE"))
     df = reader.json(path)
     if lineage:
