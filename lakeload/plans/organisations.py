@@ -8,7 +8,7 @@ from __future__ import annotations
 import datetime as dt
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -123,7 +123,10 @@ WHERE host <> '' GROUP BY host
 def organisation_profile_by_country(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per country: organisations, industries, employees and earliest
     founding year, from the raw text fields over distinct rows."""
-    rows = _orgs(spark, tables_dir).dropDuplicates()
+    # Rows sharing an Index are copies, so distinct rows are distinct
+    # combinations of the columns used here; only those are shuffled.
+    rows = _orgs(spark, tables_dir).select(
+        "Country", "Index", "Industry", "Numberofemployees", "Founded").dropDuplicates()
     employees = F.regexp_replace(strip_space(F.col("Numberofemployees")), ",", "")
     founded = strip_space(F.col("Founded"))
     prepared = rows.select(
@@ -259,14 +262,22 @@ EXPORT_ORGANISATION_SEGMENTS_SQL = (
     "Numberofemployees, CAST(1711953015000 AS BIGINT) AS event_time FROM organisations")
 
 
-def partition_sequence(spark: SparkSession, tables_dir: str, partitions: int = 5) -> DataFrame:
-    """Rows spread evenly over ``partitions`` partitions, each tagged with the
-    partition that processed it and a sequence number 1..n within it. The
-    per-partition counts are ``groupBy("partition_id").count()`` over it."""
-    spread = _orgs(spark, tables_dir).select("Index").repartition(partitions)
-    tagged = spread.withColumn("partition_id", F.spark_partition_id())
-    w = Window.partitionBy("partition_id").orderBy(F.monotonically_increasing_id())
-    return tagged.withColumn("seq", F.row_number().over(w)).select("partition_id", "seq", "Index")
+def partition_sequence(spark: SparkSession, tables_dir: str, partitions: int | None = None) -> DataFrame:
+    """Rows tagged with the partition that processed them and a sequence
+    number 1..n within that partition.
+
+    The sequence comes from ``monotonically_increasing_id``, whose low 33 bits
+    count records within a partition, so no shuffle is needed. With
+    ``partitions`` the rows are first spread evenly over that many
+    partitions; by default the input's own partitioning is kept. The
+    per-partition counts are ``groupBy("partition_id").count()`` over it.
+    """
+    rows = _orgs(spark, tables_dir).select("Index")
+    if partitions:
+        rows = rows.repartition(partitions)
+    within = F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1))
+    return rows.select(F.spark_partition_id().alias("partition_id"),
+                       (within + F.lit(1)).alias("seq"), "Index")
 
 
 # --------------------------------------------------------------------------

@@ -22,7 +22,7 @@ from lakeload.functions.times import is_error_level, iso_utc_time, seconds_betwe
 from lakeload.operators.audit import observed
 from lakeload.operators.choose import pick_greatest
 from lakeload.operators.incremental import listed_files
-from lakeload.operators.join import BROADCAST_ROW_LIMIT
+from lakeload.operators.join import BROADCAST_ROW_LIMIT, checked_broadcast
 from lakeload.operators.tables import LOAD_DATE, VersionedTable, stamp_load
 from lakeload.operators.upsert import upsert_latest
 from lakeload.session import new_run_dir
@@ -146,14 +146,24 @@ WHERE dag_id IS NULL OR run_id IS NULL OR task_id IS NULL
 
 def task_log_duplicate_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Composite keys found on two or more lines, with how many of those
-    lines are distinct."""
+    lines are distinct.
+
+    Colliding keys are found first from the key columns alone (a narrow,
+    pre-aggregated count); only the lines of those keys are then compared on
+    all their columns, so long message and error texts of the other lines
+    are never shuffled.
+    """
     lines = _lines(spark, tables_dir)
     keyed = with_ids(lines).select("dag_id", "run_id", "task_id", *lines.columns)
-    per_line = keyed.groupBy(*KEY, *[c for c in lines.columns if c != "timestamp"]).agg(
-        F.count(F.lit(1)).alias("_n"))
-    per_key = per_line.groupBy(*KEY).agg(F.sum("_n").cast("bigint").alias("n"),
-                                         F.count(F.lit(1)).alias("n_distinct"))
-    return per_key.where(F.col("n") >= 2)
+    counts = (keyed.groupBy(*KEY).agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= 2)
+              .select(*[F.col(k).alias("_k_" + k) for k in KEY], "n"))
+    counts, _ = checked_broadcast(counts)
+    cond = F.lit(True)
+    for k in KEY:
+        cond = cond & F.col(k).eqNullSafe(F.col("_k_" + k))
+    colliding = keyed.join(counts, cond, "inner").select(*keyed.columns, "n")
+    per_line = colliding.select(*KEY, "n", *[c for c in lines.columns if c != "timestamp"]).distinct()
+    return per_line.groupBy(*KEY).agg(F.first("n").alias("n"), F.count(F.lit(1)).alias("n_distinct"))
 
 
 TASK_LOG_DUPLICATE_KEYS_SQL = f"""
