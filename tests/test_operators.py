@@ -174,3 +174,17 @@ def test_casefold_matches_python(spark):
     df = spark.createDataFrame([(w,) for w in words], "w STRING")
     got = [r[0] for r in df.select(casefold(F.col("w"))).collect()]
     assert got == [w.casefold() for w in words]
+
+
+def test_upsert_result_does_not_depend_on_which_side_rows_start(spark):
+    rng = random.Random(11)
+    times = rng.sample(range(10_000), 600)
+    data = [(rng.randint(1, 60), times[i], f"v{i}") for i in range(600)]
+    for trial in range(3):
+        rng.shuffle(data)
+        cut = rng.randint(50, 550)
+        a = spark.createDataFrame(data[:cut], SCHEMA)
+        b = spark.createDataFrame(data[cut:], SCHEMA)
+        forward = rows(upsert_latest(pick_greatest(a, ["id"], ["t"]), b, ["id"], ["t"]))
+        backward = rows(upsert_latest(pick_greatest(b, ["id"], ["t"]), a, ["id"], ["t"]))
+        assert forward == backward == rows(pick_greatest(spark.createDataFrame(data, SCHEMA), ["id"], ["t"]))
