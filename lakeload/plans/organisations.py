@@ -32,7 +32,7 @@ SERVING_SCHEMA = T.StructType(
     [T.StructField(c, T.StringType()) for c in ORGANISATION_COLUMNS]
     + [T.StructField("event_time", T.LongType())])
 
-# Load instant of the reference export run (UTC).
+# Default load instant of the export job (UTC); pass as_of=None for now.
 EXPORT_AS_OF = dt.datetime(2024, 4, 1, 6, 30, 15, 750000, tzinfo=dt.timezone.utc)
 
 PUBLISHED_TABLE = "lake.organisations"
