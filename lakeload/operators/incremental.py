@@ -17,10 +17,11 @@ def new_files(rows: DataFrame, target: DataFrame, file_col: str = "source_file")
     """Distinct ``file_col`` values of ``rows`` that no ``target`` row names.
 
     Both sides are reduced to distinct file names first, so the anti join
-    moves one row per file, not per record.
+    moves one row per file, not per record; the target's list is broadcast
+    when its size allows.
     """
     src = rows.select(file_col).distinct()
-    named = target.select(file_col).distinct()
+    named, _ = checked_broadcast(target.select(file_col).distinct())
     return src.join(named, on=file_col, how="left_anti")
 
 
