@@ -21,6 +21,13 @@ def iso_utc_time(text: Column) -> Column:
     return F.when(text.rlike(_ISO_UTC), body.try_cast("timestamp_ntz"))
 
 
+def hour_of(ts: Column) -> Column:
+    """A TIMESTAMP_NTZ truncated to its hour, from its own fields, so the
+    result does not depend on the session time zone."""
+    return F.make_timestamp_ntz(F.year(ts), F.month(ts), F.dayofmonth(ts), F.hour(ts),
+                                F.lit(0), F.lit(0))
+
+
 def is_error_level(level: Column) -> Column:
     """Level equals 'error' ignoring case and surrounding white space."""
     return F.coalesce(F.lower(F.regexp_replace(level, r"^\s+|\s+$", "")) == "error", F.lit(False))

@@ -18,7 +18,7 @@ from pyspark.sql import types as T
 
 from lakeload.functions.paths import log_path_ids
 from lakeload.functions.text import normalised_label, strip_space
-from lakeload.functions.times import is_error_level, iso_utc_time, seconds_between
+from lakeload.functions.times import hour_of, is_error_level, iso_utc_time, seconds_between
 from lakeload.operators.audit import observed
 from lakeload.operators.choose import pick_greatest
 from lakeload.operators.incremental import listed_files
@@ -183,7 +183,7 @@ def host_hourly_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Lines and error lines per worker host and UTC hour."""
     lines = with_times(_lines(spark, tables_dir)).where(F.col("ts").isNotNull())
     lines = lines.select(log_path_ids(F.col("log_file"))["host_name"].alias("host_name"),
-                         F.date_trunc("hour", F.col("ts")).cast("timestamp_ntz").alias("hour"),
+                         hour_of(F.col("ts")).alias("hour"),
                          is_error_level(F.col("level")).alias("_err"))
     return lines.groupBy("host_name", "hour").agg(F.count(F.lit(1)).alias("n_lines"),
                                                   F.count_if("_err").alias("n_errors"))

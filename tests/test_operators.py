@@ -188,3 +188,18 @@ def test_upsert_result_does_not_depend_on_which_side_rows_start(spark):
         forward = rows(upsert_latest(pick_greatest(a, ["id"], ["t"]), b, ["id"], ["t"]))
         backward = rows(upsert_latest(pick_greatest(b, ["id"], ["t"]), a, ["id"], ["t"]))
         assert forward == backward == rows(pick_greatest(spark.createDataFrame(data, SCHEMA), ["id"], ["t"]))
+
+
+def test_hours_and_days_ignore_the_session_time_zone(spark):
+    from lakeload.functions.times import hour_of
+
+    previous = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "Asia/Kolkata")
+        df = spark.createDataFrame([("2024-03-16T13:25:50.5Z",)], "s STRING")
+        ts = iso_utc_time(F.col("s"))
+        row = df.select(ts.alias("t"), hour_of(ts).alias("h"), F.to_date(ts).alias("d")).collect()[0]
+        assert row["t"] == dt.datetime(2024, 3, 16, 13, 25, 50, 500000)
+        assert row["h"] == dt.datetime(2024, 3, 16, 13) and row["d"] == dt.date(2024, 3, 16)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", previous)
