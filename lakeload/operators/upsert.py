@@ -89,14 +89,19 @@ def upsert_latest(target: DataFrame, batch: DataFrame, keys: Sequence[str], orde
     b_wins = (greater_or_equal([F.col(_B + c) for c in order], [F.col(_T + c) for c in order])
               if order else F.lit(True))
     if batch_rows is not None and batch_rows <= broadcast_limit:
+        # One full scan of the target: each row meets its batch row, if any,
+        # and the winner is picked in place. New keys are the batch rows that
+        # met no target row, found from a scan of the target's key columns.
         bb = F.broadcast(b)
-        matched = t.join(bb, on, "inner")
-        winners = matched.select(*_winner_select(columns, b_wins))
-        m = matched.select(*[F.col(_B + k).alias("_m" + k) for k in keys])
-        inserted = b.join(m, _key_match(b, m, keys, _B, "_m", True), "left_anti")
+        met = t.join(bb, on, "left")
+        take = F.col(_B + "_here").isNotNull() & b_wins
+        updated = met.select(*_winner_select(columns, take))
+        tk = target.select(*[F.col(k).alias(_T + k) for k in keys])
+        seen = tk.join(bb.select(*[_B + k for k in keys]),
+                       _key_match(tk, b, keys, _T, _B, null_safe_keys), "left_semi")
+        inserted = b.join(seen, _key_match(b, seen, keys, _B, _T, True), "left_anti")
         inserted = inserted.select(*[F.col(_B + c).alias(c) for c in columns])
-        keep = t.join(bb, on, "left_anti").select(*[F.col(_T + c).alias(c) for c in columns])
-        return keep.unionByName(winners).unionByName(inserted)
+        return updated.unionByName(inserted)
     joined = t.join(b, on, "full_outer")
     present_t = F.col(_T + "_here").isNotNull()
     present_b = F.col(_B + "_here").isNotNull()
