@@ -132,6 +132,22 @@ class VersionedTable:
         rows = write_counted(df, path)
         return self.spark.read.parquet(path), rows
 
+    def stage_version(self, df: DataFrame, version: int) -> tuple[str, int]:
+        """Write ``df`` beside the table as a candidate for ``version``;
+        returns its folder and row count. Nothing is visible until
+        ``commit_staged``."""
+        path = f"{self.root}/_staging/candidate-v{version:08d}-{uuid.uuid4().hex[:8]}"
+        return path, write_counted(df, path)
+
+    def commit_staged(self, path: str, version: int) -> int:
+        """Make a staged candidate the table's ``version`` by renaming its
+        folder into place (one metadata operation; the data is not copied)."""
+        fs, src = _fs(self.spark, path)
+        dst = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(self.version_path(version))
+        if fs.exists(dst) or not fs.rename(src, dst):
+            raise RuntimeError(f"could not commit {path} as version {version}")
+        return version
+
     def side_table(self, suffix: str) -> "VersionedTable":
         """A table stored next to this one (for example its rejects)."""
         name = f"{self.name}_{suffix}" if self.name else None

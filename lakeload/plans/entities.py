@@ -440,13 +440,19 @@ class EntityTable:
 
     def load_full(self, records: DataFrame, postal: DataFrame, run_date=None) -> RunReport:
         """Replace the whole table with the latest matched version per id.
+
+        The stamped batch is staged once; when it has rows it becomes the
+        next version by a rename, is checked for unique ids and published.
         An empty batch leaves the table untouched."""
-        chosen = self._shape(self._candidates(records, postal))
-        staged, pending = self.table.stage(chosen, "full")
+        version = self.table.next_version()
+        chosen = stamp_load(self._shape(self._candidates(records, postal)), version, run_date)
+        path, pending = self.table.stage_version(chosen, version)
         if pending == 0:
             return RunReport(run_date, "full", 0, None, 0, self.current().count(),
                              self.table.current_version(), False)
-        version, target_rows = self._commit(staged, None, pending, run_date)
+        self.table.commit_staged(path, version)
+        target_rows = unique_key_rows(self.table.read(version=version), ["id"])
+        self.table.publish()
         return RunReport(run_date, "full", 0, None, pending, target_rows, version, True)
 
     def load_incremental(self, records: DataFrame, postal: DataFrame, listing: DataFrame,

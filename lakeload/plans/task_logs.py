@@ -430,16 +430,20 @@ class TaskLogTable:
         return version, rows
 
     def load_full(self, lines: DataFrame, run_date=None) -> LogRunReport:
-        """Overwrite the table with one row per key of ``lines``. The input
-        line count is gathered by the staging pass itself."""
+        """Overwrite the table with one row per key of ``lines``: the stamped
+        rows are staged once and, when there are any, become the next version
+        by a rename. The input line count is gathered by the same pass."""
         counted, obs = observed(lines, f"log-input-{uuid.uuid4().hex[:8]}", n=F.count(F.lit(1)))
-        staged, pending = self.table.stage(collapse_keys(table_rows(counted)), "full")
+        version = self.table.next_version()
+        rows = stamp_load(collapse_keys(table_rows(counted)), version, run_date)
+        path, pending = self.table.stage_version(rows, version)
         input_lines = int(obs.get["n"])
         if pending == 0:
             return LogRunReport(run_date, "full", input_lines, 0, self.current().count(),
                                 self.table.current_version(), False)
-        version, rows = self._write(staged, None, pending, run_date)
-        return LogRunReport(run_date, "full", input_lines, pending, rows, version, True)
+        self.table.commit_staged(path, version)
+        self.table.publish()
+        return LogRunReport(run_date, "full", input_lines, pending, pending, version, True)
 
     def load_incremental(self, lines: DataFrame, listing: DataFrame, run_date=None,
                          listing_small: bool = True) -> LogRunReport:
