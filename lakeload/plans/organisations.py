@@ -199,8 +199,9 @@ def read_zip_csv(spark: SparkSession, path: str, schema: T.StructType | None = N
     return reader.load(path)
 
 
-def zip_csv_roundtrip(spark: SparkSession, tables_dir: str, archives: int = 4) -> DataFrame:
-    """Organisations written as zipped CSV archives and read back."""
+def zip_csv_roundtrip(spark: SparkSession, tables_dir: str, archives: int | None = None) -> DataFrame:
+    """Organisations written as zipped CSV archives (one per write partition;
+    ``archives`` re-spreads the rows first) and read back."""
     path = f"{new_run_dir(spark, 'organisations-zip')}/archives"
     write_zip_csv(_orgs(spark, tables_dir), path, "overwrite", archives)
     return read_zip_csv(spark, path)
