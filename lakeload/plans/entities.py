@@ -801,12 +801,31 @@ def run_entity_job(spark: SparkSession, landing: str, postal_csv: str, target_ro
                    mode: str = "incremental", variant: str = "upsert",
                    file_in_data: bool = False, run_date=None) -> RunReport:
     """One run of the entity load over files: the landing folder of JSON
-    records (declared schema; each record tagged with its file URI unless
-    the records carry ``source_file`` themselves) and the postal master CSV
-    (header, all text). ``mode`` is 'full' or 'incremental'."""
+    records (declared schema) and the postal master CSV (header, all text).
+    ``mode`` is 'full' or 'incremental'.
+
+    Records are tagged with the URI of their file. An incremental run lists
+    the landing folder, drops the files some target row already names, and
+    reads only the rest. With ``file_in_data`` the records carry
+    ``source_file`` themselves; then every file is read and the new ones are
+    picked by that field.
+    """
+    from lakeload.operators.tables import list_files
     from lakeload.sources.files import ENTITY_SCHEMA, read_csv_text, read_json_landing, with_schema_field
 
-    schema = with_schema_field(ENTITY_SCHEMA, "source_file") if file_in_data else ENTITY_SCHEMA
-    records = read_json_landing(spark, landing, schema, lineage=not file_in_data)
+    table = EntityTable(spark, target_root, variant)
     postal = read_csv_text(spark, postal_csv)
-    return EntityTable(spark, target_root, variant).load(mode, records, postal, run_date=run_date)
+    if file_in_data:
+        records = read_json_landing(spark, landing, with_schema_field(ENTITY_SCHEMA, "source_file"),
+                                    lineage=False)
+        return table.load(mode, records, postal, run_date=run_date)
+    if mode == "full":
+        return table.load("full", read_json_landing(spark, landing, ENTITY_SCHEMA), postal, run_date=run_date)
+    listing = spark.createDataFrame([(p,) for p in list_files(spark, landing)], "file_path STRING")
+    named = table.current().select(F.col("source_file").alias("file_path")).distinct()
+    unread = [r.file_path for r in listing.join(named, "file_path", "left_anti").collect()]
+    if not unread:
+        return RunReport(run_date, "incremental", 0, None, 0, table.current().count(),
+                         table.table.current_version(), False)
+    records = read_json_landing(spark, unread, ENTITY_SCHEMA)
+    return table.load_incremental(records, postal, listing, run_date=run_date)

@@ -98,3 +98,23 @@ def test_publish_csv_replaces_table_and_lists_catalog(spark):
     write_csv_text(df.limit(1), f"{root}/v2")
     table, n, _ = publish_csv(spark, f"{root}/v2", name="lake.orgs_check", view="orgs_check_input")
     assert n == 1 and table.count() == 1
+
+
+def test_incremental_job_reads_only_unnamed_files(spark):
+    root = _local(new_run_dir(spark, "job-inc"))
+    postal = spark.createDataFrame([("111", "A", "S1")], "pincode STRING, district STRING, statename STRING")
+    write_csv_text(postal, f"{root}/postal")
+    _write_lines(f"{root}/landing/day1", "a.json", [{"id": 1, "updated_at": "2024-01-01T00:00:00.000000",
+                                                     "pincode": "111", "amount": 1}])
+    first = run_entity_job(spark, f"{root}/landing", f"{root}/postal", f"{root}/target")
+    assert first.wrote and first.target_rows == 1
+    _write_lines(f"{root}/landing/day2", "b.json", [{"id": 1, "updated_at": "2024-01-02T00:00:00.000000",
+                                                     "pincode": "111", "amount": 2},
+                                                    {"id": 2, "updated_at": "2024-01-02T00:00:00.000000",
+                                                     "pincode": "111", "amount": 3}])
+    second = run_entity_job(spark, f"{root}/landing", f"{root}/postal", f"{root}/target")
+    assert second.wrote and second.pending_rows == 2 and second.target_rows == 2
+    rerun = run_entity_job(spark, f"{root}/landing", f"{root}/postal", f"{root}/target")
+    assert not rerun.wrote
+    files = {r["id"]: r["source_file"] for r in spark.read.parquet(f"{root}/target/v00000002").collect()}
+    assert files[1].endswith("/day2/b.json") and files[2].endswith("/day2/b.json")
