@@ -719,6 +719,34 @@ def entity_load_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
                       "seen_rows", "pending_rows", "target_rows")
 
 
+# Per run day: the chosen row of every id over everything landed by that day.
+# A run upserts exactly the chosen rows whose file landed that day (older
+# files' chosen rows are already in the target), and the target then holds
+# one row per chosen id.
+ENTITY_LOAD_AUDIT_SQL = """
+WITH files AS (SELECT file_path, CAST(arrived_at AS DATE) AS fd FROM landing_files
+               WHERE feed = 'entities'),
+days AS (SELECT DISTINCT fd AS d FROM files),
+cand AS (SELECT r.*, dm.district, dm.statename, f.fd
+         FROM entity_records r JOIN files f ON r.source_file = f.file_path
+         JOIN (SELECT DISTINCT pincode, district, statename FROM pincode_master) dm USING (pincode)
+         WHERE r.id IS NOT NULL),
+chosen AS (SELECT days.d, c.fd FROM days JOIN cand c ON c.fd <= days.d
+           QUALIFY row_number() OVER (PARTITION BY days.d, c.id ORDER BY c.updated_at DESC NULLS LAST,
+             c.source_file DESC NULLS LAST, c.district DESC NULLS LAST, c.statename DESC NULLS LAST,
+             c.pincode DESC NULLS LAST, c.amount DESC NULLS LAST, c.name DESC NULLS LAST,
+             c.email DESC NULLS LAST, c.phone DESC NULLS LAST, c.address DESC NULLS LAST,
+             c.status DESC NULLS LAST) = 1),
+seen AS (SELECT days.d, count(*) AS seen_rows FROM days JOIN files ON files.fd <= days.d
+         JOIN entity_records r ON r.source_file = files.file_path GROUP BY days.d),
+arrived AS (SELECT fd AS d, count(*) AS new_files FROM files GROUP BY fd)
+SELECT days.d AS run_date, arrived.new_files, coalesce(seen.seen_rows, 0) AS seen_rows,
+       (SELECT count(*) FROM chosen WHERE chosen.d = days.d AND chosen.fd = days.d) AS pending_rows,
+       (SELECT count(*) FROM chosen WHERE chosen.d = days.d) AS target_rows
+FROM days JOIN arrived USING (d) LEFT JOIN seen USING (d)
+"""
+
+
 # --------------------------------------------------------------------------
 # reports over the loaded tables
 # --------------------------------------------------------------------------

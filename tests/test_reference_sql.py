@@ -61,6 +61,7 @@ REPLAY_CASES = [
     (entities.ingest_entities_merge_incremental, entities.INGEST_ENTITIES_MERGE_INCREMENTAL_SQL),
     (entities.entity_table_as_of, entities.ENTITY_TABLE_AS_OF_SQL),
     (entities.changes_since, entities.CHANGES_SINCE_SQL),
+    (entities.entity_load_audit, entities.ENTITY_LOAD_AUDIT_SQL),
 ]
 
 
