@@ -747,6 +747,35 @@ FROM days JOIN arrived USING (d) LEFT JOIN seen USING (d)
 """
 
 
+def entity_daily_snapshot_diff(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per daily run of the incremental load: ids inserted, ids whose row was
+    replaced, and ids left as they were.
+
+    The target only grows by inserts and a run writes exactly its pending
+    rows, so the counts follow from the runs' reports (one row per run)."""
+    _, reports = replay_daily_runs(spark, tables_dir, "upsert")
+    rows, before = [], 0
+    for r in sorted(reports, key=lambda r: r.run_date):
+        inserted = r.target_rows - before
+        changed = r.pending_rows - inserted
+        rows.append((r.run_date, inserted, changed, before - changed))
+        before = r.target_rows
+    return spark.createDataFrame(rows, "run_date DATE, inserted_ids BIGINT, changed_ids BIGINT, "
+                                       "unchanged_ids BIGINT")
+
+
+ENTITY_DAILY_SNAPSHOT_DIFF_SQL = ENTITY_LOAD_AUDIT_SQL.split("seen AS (")[0].replace(
+    "chosen AS (SELECT days.d, c.fd FROM", "chosen AS (SELECT days.d, c.id, c.fd FROM") + """
+runs AS (SELECT d, lag(d) OVER (ORDER BY d) AS prev FROM days)
+SELECT r.d AS run_date,
+  count(c.id) FILTER (WHERE p.id IS NULL) AS inserted_ids,
+  count(c.id) FILTER (WHERE p.id IS NOT NULL AND c.fd = r.d) AS changed_ids,
+  count(c.id) FILTER (WHERE p.id IS NOT NULL AND c.fd <> r.d) AS unchanged_ids
+FROM runs r LEFT JOIN chosen c ON c.d = r.d LEFT JOIN chosen p ON p.d = r.prev AND p.id = c.id
+GROUP BY r.d
+"""
+
+
 # --------------------------------------------------------------------------
 # reports over the loaded tables
 # --------------------------------------------------------------------------

@@ -536,3 +536,32 @@ def run_task_log_job(spark: SparkSession, landing: str, target_root: str, mode:
         listing = lines.select(F.col("log_file").alias("file_path")).distinct()
         return table.load_incremental(lines, listing, run_date)
     raise ValueError("mode is 'full' or 'incremental'")
+
+
+def task_log_load_lag(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per landed task-log file: its lines, the time of its last line and how
+    many hours after that line the file arrived, to spot late retries.
+
+    Lines are reduced per file before the (size-checked) broadcast join with
+    the landing listing, so no line is shuffled."""
+    t = TableFolder(spark, tables_dir)
+    per_file = (with_times(t.read("task_log_lines").select("log_file", "timestamp"))
+                .groupBy("log_file").agg(F.count(F.lit(1)).alias("n_lines"),
+                                         F.max("ts").alias("last_line_at")))
+    files = (t.read("landing_files").where(F.col("feed") == LOG_FEED)
+             .select(F.col("file_path").alias("log_file"), "arrived_at"))
+    files, _ = checked_broadcast(files)
+    joined = per_file.join(files, "log_file", "inner")
+    return joined.select("log_file", "arrived_at", "n_lines", "last_line_at",
+                         (F.timestamp_diff("MICROSECOND", F.col("last_line_at"), F.col("arrived_at"))
+                          / F.lit(3_600_000_000.0)).alias("lag_hours"))
+
+
+TASK_LOG_LOAD_LAG_SQL = f"""
+SELECT l.file_path AS log_file, l.arrived_at, count(*) AS n_lines, max(t.ts) AS last_line_at,
+       (epoch_us(l.arrived_at) - epoch_us(max(t.ts))) / 3600000000.0 AS lag_hours
+FROM landing_files l JOIN (SELECT log_file, {_TS_SQL} AS ts FROM task_log_lines) t
+  ON t.log_file = l.file_path
+WHERE l.feed = 'task_logs'
+GROUP BY l.file_path, l.arrived_at
+"""

@@ -43,6 +43,7 @@ CASES = [
     (task_logs.dag_daily_error_rate, task_logs.DAG_DAILY_ERROR_RATE_SQL),
     (task_logs.task_retry_counts, task_logs.TASK_RETRY_COUNTS_SQL),
     (task_logs.task_failure_reasons, task_logs.TASK_FAILURE_REASONS_SQL),
+    (task_logs.task_log_load_lag, task_logs.TASK_LOG_LOAD_LAG_SQL),
     (organisations.lookup_codes_report, organisations.LOOKUP_CODES_REPORT_SQL),
     (organisations.reverse_text, organisations.REVERSE_TEXT_SQL),
     (organisations.split_website_protocol, organisations.SPLIT_WEBSITE_PROTOCOL_SQL),
@@ -62,6 +63,7 @@ REPLAY_CASES = [
     (entities.entity_table_as_of, entities.ENTITY_TABLE_AS_OF_SQL),
     (entities.changes_since, entities.CHANGES_SINCE_SQL),
     (entities.entity_load_audit, entities.ENTITY_LOAD_AUDIT_SQL),
+    (entities.entity_daily_snapshot_diff, entities.ENTITY_DAILY_SNAPSHOT_DIFF_SQL),
 ]
 
 
