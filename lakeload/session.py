@@ -17,6 +17,9 @@ DEFAULT_CONF = {
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
+    # Jobs build their plans from many small DataFrame calls; capturing the
+    # Python call site on each one costs several gateway round trips.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 
