@@ -78,3 +78,34 @@ def test_level_counts_survive_a_restart(spark):
     query.awaitTermination()
     got = sorted((str(r["day"]), r["level"] or "", r["n_lines"]) for r in table.read().collect())
     assert got == [("2024-01-01", "", 1), ("2024-01-02", "info", 3)]
+
+
+def test_correction_stream_applies_the_highest_ranked_correction(spark):
+    from decimal import Decimal
+
+    from lakeload.streaming.file_loads import start_correction_stream
+
+    root = _local(new_run_dir(spark, "stream-corrections"))
+    landing, checkpoint, target = f"{root}/landing", f"{root}/checkpoint", f"{root}/target"
+    records = spark.createDataFrame(
+        [(1, dt.datetime(2024, 1, 1), "111", D("1.00"), "n1", None, None, None, "active", "e1"),
+         (2, dt.datetime(2024, 1, 1), "222", D("2.00"), "n2", None, None, None, "active", "e1")], RECORD_DDL)
+    # Made-up correction feed: drifting amount text, a later file carrying an older correction.
+    _land(landing, "c1.json", [{"id": 1, "updated_at": "2024-02-01T00:00:00.000000", "pincode": None,
+                                "amount": " 1,234.5 ", "kyc_status": "verified", "source_file": "c1"},
+                               {"id": 9, "updated_at": "2024-02-01T00:00:00.000000", "pincode": "333",
+                                "amount": "n/a", "kyc_status": "pending", "source_file": "c1"}])
+    query, table = start_correction_stream(spark, landing, records, target, checkpoint)
+    query.awaitTermination()
+    _land(landing, "c2.json", [{"id": 1, "updated_at": "2024-01-15T00:00:00.000000", "pincode": "444",
+                                "amount": "5", "kyc_status": "rejected", "source_file": "c2"},
+                               {"id": 2, "updated_at": "2024-03-01T00:00:00.000000", "pincode": "555",
+                                "amount": "", "kyc_status": None, "source_file": "c2"}])
+    query, table = start_correction_stream(spark, landing, records, target, checkpoint)
+    query.awaitTermination()
+    got = {r["id"]: r.asDict() for r in table.read().collect()}
+    assert got[1]["amount"] == Decimal("1234.50") and got[1]["kyc_status"] == "verified"
+    assert got[1]["pincode"] is None and got[1]["name"] == "n1" and got[1]["source_file"] == "c1"
+    assert got[2]["pincode"] == "555" and got[2]["amount"] is None and got[2]["status"] == "active"
+    assert got[9]["name"] is None and got[9]["amount"] is None and got[9]["kyc_status"] == "pending"
+    assert len(got) == 3
