@@ -14,7 +14,7 @@ from pyspark.sql import types as T
 from lakeload.functions.text import parse_amount
 from lakeload.operators.choose import greater, pick_greatest
 from lakeload.operators.incremental import listed_files, rows_of_files
-from lakeload.operators.join import BROADCAST_ROW_LIMIT
+from lakeload.operators.join import BROADCAST_ROW_LIMIT, checked_broadcast
 from lakeload.operators.schema import conform, union_evolving
 from lakeload.operators.tables import VersionedTable
 from lakeload.operators.upsert import assert_unique_keys, merge_into, reject_null_keys, upsert_latest
@@ -231,3 +231,52 @@ def newer_corrections(batch: DataFrame, applied: DataFrame) -> DataFrame:
     wins = F.col("_a_here").isNull() | greater(applied_correction_order(paired),
                                                applied_correction_order(paired, "_a_"))
     return paired.where(wins).select(*batch.columns)
+
+
+def correction_effect_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per correction file: its records, the ids whose applied correction
+    came from it, how many of those matched an existing id or were inserted,
+    and how many changed the id's amount (null counts as a value).
+
+    Computed from the corrected table against the latest entity table; the
+    file list is broadcast when its size allows."""
+    t = TableFolder(spark, tables_dir)
+    corrections = t.read("entity_corrections")
+    base = corrected_base(t.read("entity_records")).select(
+        "id", F.col("amount").alias("_base_amount"), F.lit(True).alias("_known"))
+    corrected = apply_entity_corrections(spark, tables_dir)
+    per_file = corrections.groupBy("source_file").agg(F.count(F.lit(1)).alias("n_records"))
+    files, _ = checked_broadcast(per_file.select("source_file"))
+    applied = corrected.join(files, "source_file", "left_semi").join(base, "id", "left")
+    known = F.coalesce(F.col("_known"), F.lit(False))
+    effect = applied.groupBy("source_file").agg(
+        F.count(F.lit(1)).alias("n_applied"),
+        F.count_if(known).alias("n_matched"),
+        F.count_if(~known).alias("n_inserted"),
+        F.count_if(known & ~F.col("amount").eqNullSafe(F.col("_base_amount"))).alias("n_amount_changed"))
+    zero = F.lit(0).cast("bigint")
+    return (per_file.join(effect, "source_file", "left")
+            .select("source_file", "n_records",
+                    *[F.coalesce(F.col(c), zero).alias(c)
+                      for c in ["n_applied", "n_matched", "n_inserted", "n_amount_changed"]]))
+
+
+CORRECTION_EFFECT_REPORT_SQL = f"""
+WITH base AS (SELECT id, amount FROM entity_records WHERE id IS NOT NULL
+              QUALIFY row_number() OVER (PARTITION BY id ORDER BY updated_at DESC NULLS LAST,
+                source_file DESC NULLS LAST, pincode DESC NULLS LAST, amount DESC NULLS LAST,
+                name DESC NULLS LAST, email DESC NULLS LAST, phone DESC NULLS LAST,
+                address DESC NULLS LAST, status DESC NULLS LAST) = 1),
+corrected AS ({APPLY_ENTITY_CORRECTIONS_SQL}),
+files AS (SELECT source_file, count(*) AS n_records FROM entity_corrections GROUP BY source_file),
+applied AS (SELECT c.source_file, c.amount, b.id AS base_id, b.amount AS base_amount
+            FROM corrected c LEFT JOIN base b ON b.id = c.id
+            WHERE c.source_file IN (SELECT source_file FROM files))
+SELECT f.source_file, f.n_records,
+  (SELECT count(*) FROM applied a WHERE a.source_file = f.source_file) AS n_applied,
+  (SELECT count(*) FROM applied a WHERE a.source_file = f.source_file AND a.base_id IS NOT NULL) AS n_matched,
+  (SELECT count(*) FROM applied a WHERE a.source_file = f.source_file AND a.base_id IS NULL) AS n_inserted,
+  (SELECT count(*) FROM applied a WHERE a.source_file = f.source_file AND a.base_id IS NOT NULL
+     AND a.amount IS DISTINCT FROM a.base_amount) AS n_amount_changed
+FROM files f
+"""

@@ -31,6 +31,7 @@ CASES = [
     (corrections.merge_into_query, corrections.MERGE_INTO_SQL),
     (corrections.align_correction_schema, corrections.ALIGN_CORRECTION_SCHEMA_SQL),
     (corrections.apply_entity_corrections, corrections.APPLY_ENTITY_CORRECTIONS_SQL),
+    (corrections.correction_effect_report, corrections.CORRECTION_EFFECT_REPORT_SQL),
     (task_logs.flatten_task_log_detail, task_logs.FLATTEN_TASK_LOG_DETAIL_SQL),
     (task_logs.task_log_path_ids, task_logs.TASK_LOG_PATH_IDS_SQL),
     (task_logs.task_log_rejects, task_logs.TASK_LOG_REJECTS_SQL),
