@@ -675,9 +675,12 @@ def new_entity_files(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def new_file_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The pending batch: chosen rows belonging to the new files."""
+    """The pending batch: chosen rows belonging to the new files. The chosen
+    rows are staged once, since both the file anti join and the row semi
+    join read them."""
     target = _target_as_of_by_law(spark, tables_dir, NEW_FILES_TARGET_DAY)
-    source = _chosen_through(spark, tables_dir, NEW_FILES_SOURCE_DAY)
+    staging = VersionedTable(spark, new_run_dir(spark, "new-file-rows"))
+    source, _ = staging.stage(_chosen_through(spark, tables_dir, NEW_FILES_SOURCE_DAY), "chosen")
     return rows_in_files(source, new_files(source, target))
 
 
