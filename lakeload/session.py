@@ -23,19 +23,23 @@ DEFAULT_CONF = {
 }
 
 
-def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
+def build_session(master: str | None = None, shuffle_partitions: int | None = None,
                   checkpoint_dir: str | None = None, app_name: str = "lakeload",
                   extra: dict | None = None) -> SparkSession:
     """Create (or reuse) a session with the library's defaults.
 
-    ``checkpoint_dir`` is only applied when the deployment has not already
-    named one in ``spark.checkpoint.dir``.
+    The cluster and the number of shuffle partitions stay as ``spark-submit`` or
+    the cluster's defaults set them, unless given here. ``checkpoint_dir`` is
+    only applied when the deployment has not already named one in
+    ``spark.checkpoint.dir``.
     """
-    builder = SparkSession.builder.master(master).appName(app_name)
-    for key, value in DEFAULT_CONF.items():
-        builder = builder.config(key, value)
-    builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
-    for key, value in (extra or {}).items():
+    builder = SparkSession.builder.appName(app_name)
+    settings = dict(DEFAULT_CONF)
+    if master:
+        settings["spark.master"] = master
+    if shuffle_partitions:
+        settings["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
+    for key, value in (settings | (extra or {})).items():
         builder = builder.config(key, value)
     spark = builder.getOrCreate()
     if checkpoint_dir and not shared_dir_setting(spark):
@@ -52,16 +56,13 @@ def shared_dir_setting(spark: SparkSession) -> str | None:
 
 
 def work_dir(spark: SparkSession, *parts: str) -> str:
-    """A folder under the shared checkpoint folder for tables this library writes.
+    """A folder for tables this library writes, which all executors share.
 
     Executors may be lost at any time, so intermediate and published tables
     live in the shared folder the cluster names in ``spark.checkpoint.dir``,
-    never in a machine-local temporary folder.
+    or else beside the warehouse's tables, never in a machine-local folder.
     """
-    root = shared_dir_setting(spark)
-    if not root:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; name a shared folder for tables and checkpoints")
+    root = shared_dir_setting(spark) or spark.conf.get("spark.sql.warehouse.dir")
     return "/".join([root.rstrip("/"), "lakeload", *parts])
 
 
