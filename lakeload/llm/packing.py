@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import re
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 from pathlib import Path
@@ -26,8 +27,9 @@ OPEN = 4096
 END = 0
 #: Part-filled sequences that one task of the second pass packs at most, on average.
 SECOND_PASS = 50_000
-REMEMBERED_WORDS = 400_000
-_TEXTS_AT_A_TIME = 500
+#: Words kept per Python worker (about 200 bytes each); then the memory starts afresh.
+REMEMBERED_WORDS = 1_500_000
+_TEXTS_AT_A_TIME, _WORDS_AT_A_TIME = 500, 1000
 #: A blank after white space and before white space or the end: words can't be cut there.
 _LOOSE_BLANK = re.compile(r"\s (?!\S)")
 
@@ -74,14 +76,16 @@ class OpenSequences:
                 yield name, self.size - free
 
 
-class WordIds(dict):
-    """Token ids of words as little-endian 32-bit bytes, remembered per worker."""
+class WordIds:
+    """Token ids of texts as little-endian 32-bit bytes; words are looked up once per worker."""
 
     def __init__(self, tokenizer: str):
-        super().__init__()
+        self.known: dict[str, bytes] = {}  # by the word after a blank
         self.library = Tokenizer.from_str(tokenizer)
         self.library.no_truncation()
         self.library.no_padding()
+        #: Bytes of each token. Byte-level tokens have a character for each byte.
+        self.sizes = np.array([len(self.library.id_to_token(i) or "") for i in range(self.library.get_vocab_size())])
         rules = json.loads(tokenizer)
         cut = rules.get("pre_tokenizer") or {}
         #: Byte-level rules cut texts before a blank, so that words can be looked up one by one.
@@ -91,25 +95,33 @@ class WordIds(dict):
                                     for x in rules.get("added_tokens", [])))
 
     def _ids(self, some: list[str]) -> list[bytes]:
-        return [np.array(x.ids, "<u4").tobytes() for x in self.library.encode_batch_fast(some, add_special_tokens=False)]
+        return [array("I", x.ids).tobytes() for x in self.library.encode_batch_fast(some, add_special_tokens=False)]
+
+    def _word_ids(self, words: list[str]) -> Iterator[bytes]:
+        """Ids of words after a blank, tokenized together and taken apart by their bytes."""
+        for first in range(0, len(words), _WORDS_AT_A_TIME):
+            some = [" " + word for word in words[first: first + _WORDS_AT_A_TIME]]
+            text = "".join(some)
+            if _LOOSE_BLANK.search(text):
+                yield from self._ids(some)
+                continue
+            ids = self._ids([text])[0]
+            end = np.cumsum([len(word.encode()) for word in some])
+            cuts = 4 * np.searchsorted(np.cumsum(self.sizes[np.frombuffer(ids, np.uint32)]), end, "right")
+            start = 0
+            for cut in cuts.tolist():
+                yield ids[start:cut]
+                start = cut
 
     def encode(self, some: list[str]) -> list[bytes]:
-        words = []
-        for text in some:
-            if not self.by_word or _LOOSE_BLANK.search(text):
-                words.append([text])
-            else:
-                first, *others = text.split(" ")
-                words.append([first, *[" " + word for word in others]])
-        if len(self) > REMEMBERED_WORDS:
-            self.clear()
-        missing = list(set().union(*words) - self.keys())
-        self.update(zip(missing, self._ids(missing), strict=True))
-        out = [b"".join(map(self.__getitem__, parts)) for parts in words]
-        for parts in words:
-            if len(parts) == 1:
-                self.pop(parts[0], None)  # a whole text
-        return out
+        words = [text.split(" ") if self.by_word and not _LOOSE_BLANK.search(text) else [text] for text in some]
+        heads = self._ids([parts.pop(0) for parts in words])
+        if len(self.known) > REMEMBERED_WORDS:
+            self.known.clear()
+        missing = list(set().union(*words).difference(self.known))
+        self.known.update(zip(missing, self._word_ids(missing), strict=True))
+        known = self.known.__getitem__
+        return [head + b"".join(map(known, parts)) for head, parts in zip(heads, words, strict=True)]
 
 
 @lru_cache(maxsize=1)
