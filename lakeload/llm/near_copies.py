@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import reduce
 from hashlib import blake2b
 from math import comb
 
@@ -21,6 +20,10 @@ from lakeload.llm.tables import if_small, stored, texts
 HASHES, STEP = 256, 32
 #: Chance to miss a similar pair: by the bands, and by the pruning of candidates.
 BAND_MISS, PRUNE_MISS = 1e-5, 1e-6
+#: Minima that are looked at before the texts of a pair are fetched.
+EARLY = 64
+#: All pairs between groups are compared once they are at most so many per row of the buckets.
+PAIRS_PER_ROW = 8
 
 _DRAW = np.random.default_rng(11)
 _FLIP = _DRAW.integers(0, 1 << 32, (HASHES, 1), dtype=np.uint32)
@@ -97,28 +100,50 @@ def described(docs: DataFrame, size: int, similarity: float) -> DataFrame:
     return texts(docs).mapInArrow(describe, "doc_id long, n_shingles long, key binary, minima binary, bands array<long>")
 
 
-def _confirm(size: int, similarity: float):
+def _similar(batch: pd.DataFrame, steps: list[tuple[int, int]]) -> np.ndarray:
+    """Rows whose signatures stay likely enough to be similar, step by step."""
+    same = (np.frombuffer(b"".join(batch["minima_a"]), np.uint32)
+            == np.frombuffer(b"".join(batch["minima_b"]), np.uint32)).reshape(len(batch), -1)
+    alive, matches = np.arange(len(batch)), np.zeros(len(batch), np.int64)
+    for n, least in steps:
+        matches[alive] += same[alive, n - STEP: n].sum(axis=1)
+        alive = alive[matches[alive] >= least]
+    return alive
+
+
+_PAIR = ["a", "b", "own_a", "own_b"]
+
+
+def _confirmed(pairs: DataFrame, compared: DataFrame, size: int, similarity: float) -> DataFrame:
+    """The pairs that are linked: pruned on a part of their minima, then on all, then compared on full sets."""
     percent, steps = round(similarity * 100), least_matches(similarity)
+    early = [step for step in steps if step[0] <= EARLY]
+
+    def prune(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            if len(batch):
+                yield batch.iloc[_similar(batch, early)][_PAIR]
 
     def confirm(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             if not len(batch):
                 continue
-            same = (np.frombuffer(b"".join(batch["minima_a"]), np.uint32)
-                    == np.frombuffer(b"".join(batch["minima_b"]), np.uint32)).reshape(-1, HASHES)
-            alive, matches = np.arange(len(batch)), np.zeros(len(batch), np.int64)
-            for n, least in steps:
-                matches[alive] += same[alive, n - STEP: n].sum(axis=1)
-                alive = alive[matches[alive] >= least]
-            batch = batch.iloc[alive]
-            linked = []
+            batch, linked = batch.iloc[_similar(batch, steps)], []
             for one, other in zip(shingled(pa.array(batch["text_a"], pa.large_string()), size),
                                   shingled(pa.array(batch["text_b"], pa.large_string()), size), strict=True):
                 both = len(np.intersect1d(one, other, assume_unique=True))
                 linked.append(100 * both >= percent * (len(one) + len(other) - both))
-            yield batch.loc[linked, ["a", "b"]]
+            yield batch.loc[linked, _PAIR]
 
-    return confirm
+    def joined(pairs: DataFrame, table: DataFrame) -> DataFrame:
+        for x in "ab":
+            pairs = pairs.join(table.select(*(F.col(c).alias(x if c == "doc_id" else f"{c}_{x}") for c in table.columns)), x)
+        return pairs
+
+    schema = "a long, b long, own_a long, own_b long"
+    start = compared.select("doc_id", F.substring("minima", 1, 4 * EARLY).alias("minima"))
+    likely = stored(joined(pairs, start).mapInPandas(prune, schema), "likely")
+    return stored(joined(likely, compared).mapInPandas(confirm, schema), "confirmed")
 
 
 def near_copies(docs: DataFrame, shingle_words: int = 5, similarity: float = 0.8) -> DataFrame:
@@ -128,7 +153,7 @@ def near_copies(docs: DataFrame, shingle_words: int = 5, similarity: float = 0.8
     percentage, is reached. Documents of one set count as one until the end.
     Documents that share a band of MinHash minima are candidates. A large bucket
     isn't compared pair by pair: in each round one of its members meets those of
-    other groups, and the links found merge groups. When a round finds none, the
+    other groups, and the links found merge groups. Once few pairs are left, the
     members outside each bucket's largest group meet all members of other
     groups, so that no link between groups is lost. A candidate pair is pruned as
     soon as its posterior similarity is too low, and else compared on full sets.
@@ -149,39 +174,39 @@ def near_copies(docs: DataFrame, shingle_words: int = 5, similarity: float = 0.8
     compared = stored(known.select("doc_id", "minima").join(if_small(ids), "doc_id", "left_semi").join(
         stored(texts(docs).join(if_small(ids), "doc_id", "left_semi"), "candidate-texts"), "doc_id"), "compared")
 
-    def links(pairs: DataFrame) -> DataFrame:
-        side = {x: compared.select(*(F.col(c).alias(x if c == "doc_id" else f"{c}_{x}") for c in compared.columns))
-                for x in "ab"}
-        return stored(pairs.join(side["a"], "a").join(side["b"], "b")
-                      .mapInPandas(_confirm(shingle_words, similarity), "a long, b long"), "links")
-
-    found: list[DataFrame] = []
-    groups = members.select("doc_id").limit(0).select(F.col("doc_id").alias("node"), F.col("doc_id").alias("component"))
-    exhaustive = False
+    groups = ids.select(F.col("doc_id").alias("node"), F.col("doc_id").alias("component"))
+    own, rounds, found = members.withColumn("own", F.col("doc_id")), 0, True
     while True:
-        own = members.join(groups, F.col("doc_id") == F.col("node"), "left").select(
-            "band", "doc_id", F.coalesce("component", "doc_id").alias("own"))
-        split = own.groupBy("band").agg(F.min("own").alias("low"), F.max("own").alias("high")).where("low < high")
-        own = stored(own.join(stored(split.select("band"), "buckets"), "band"), "members")
-        if exhaustive:
-            size = own.groupBy("band", "own").agg(F.count("*").alias("n")).groupBy("band").agg(
-                F.max(F.struct("n", "own"))["own"].alias("largest"))
-            first = own.join(stored(size, "largest"), "band").where("own <> largest").drop("largest")
+        sizes = own.groupBy("band", "own").agg(F.count("*").alias("n")).groupBy("band").agg(
+            F.sum("n").alias("n"), F.max(F.struct("n", "own")).alias("largest"))
+        sizes = stored(sizes.where("n > largest.n").select(
+            "band", "n", F.col("largest.own").alias("largest"), F.col("largest.n").alias("same")), "buckets")
+        rows, left = sizes.agg(F.sum("n"), F.sum((F.col("n") - F.col("same")) * F.col("n"))).first()
+        if not rows:
+            break
+        own = stored(own.join(sizes.select("band", "largest"), "band"), "members")
+        last = not found or left <= PAIRS_PER_ROW * rows
+        if last:
+            leads = own.where("own <> largest").select("band", "doc_id", "own")
         else:
-            first = own.groupBy("band").agg(F.min(F.struct(
-                F.xxhash64("doc_id", F.lit(len(found))).alias("order"), "doc_id", "own")).alias("x")).select("band", "x.doc_id", "x.own")
-        first = stored(first.toDF("band", "lead", "lead_own"), "leads")
-        pairs = stored(own.join(first, "band").where("own <> lead_own").select(
-            F.least("doc_id", "lead").alias("a"), F.greatest("doc_id", "lead").alias("b")).distinct(), "pairs")
-        more = links(pairs)
-        found.append(more)
-        if more.isEmpty():
-            if exhaustive or pairs.isEmpty():
-                break
-            exhaustive = True
-            continue
-        groups = stored(components(reduce(DataFrame.union, found)), "groups")
-        if exhaustive:
+            order = F.xxhash64("doc_id", F.lit(rounds)).alias("order")
+            leads = own.groupBy("band").agg(F.min(F.struct(order, "doc_id", "own")).alias("x")).select("band", "x.doc_id", "x.own")
+        one, other = F.struct("doc_id", "own"), F.struct(F.col("lead").alias("doc_id"), F.col("lead_own").alias("own"))
+        pairs = (own.join(stored(leads.toDF("band", "lead", "lead_own"), "leads"), "band").where("own <> lead_own")
+                 .select(F.least(one, other).alias("x"), F.greatest(one, other).alias("y")).distinct()
+                 .select(F.col("x.doc_id").alias("a"), F.col("y.doc_id").alias("b"),
+                         F.col("x.own").alias("own_a"), F.col("y.own").alias("own_b")))
+        links = _confirmed(stored(pairs, "pairs"), compared, shingle_words, similarity)
+        found, rounds = not links.isEmpty(), rounds + 1
+        if found:
+            merged = stored(components(links.select(F.col("own_a").alias("a"), F.col("own_b").alias("b")))
+                            .toDF("own", "merged"), "merged")
+            own = own.join(merged, "own", "left").select("band", "doc_id", F.coalesce("merged", "own").alias("own"))
+            groups = stored(groups.join(merged, F.col("component") == F.col("own"), "left").select(
+                "node", F.coalesce("merged", "component").alias("component")), "groups")
+        else:
+            own = own.drop("largest")
+        if last:
             break
     least = classes.join(groups, F.col("rep") == F.col("node"), "left").select(
         "key", F.coalesce("component", "rep").alias("component"))
