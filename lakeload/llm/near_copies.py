@@ -23,7 +23,8 @@ BAND_MISS, PRUNE_MISS = 1e-5, 1e-6
 #: Minima that are looked at before the texts of a pair are fetched.
 EARLY = 64
 #: All pairs between groups are compared once they are at most so many per row of the buckets.
-PAIRS_PER_ROW = 8
+#: A pair counts in each of its common buckets, often dozens.
+PAIRS_PER_ROW = 200
 
 _DRAW = np.random.default_rng(11)
 _FLIP = _DRAW.integers(0, 1 << 32, (HASHES, 1), dtype=np.uint32)

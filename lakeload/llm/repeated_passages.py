@@ -120,7 +120,7 @@ def refined_buckets(data: np.ndarray, length: int) -> np.ndarray:
         several = np.flatnonzero(count[pointer] > 1)
         several = several[several + step < len(data)]
         later = pointer[several + step]
-        order = np.lexsort((later, pointer[several]))
+        order = np.argsort(pointer[several] * len(data) + later)
         own, later = pointer[several][order], later[order]
         new_bucket = np.append(True, own[1:] != own[:-1])
         new_part = new_bucket | np.append(True, later[1:] != later[:-1])
@@ -162,10 +162,11 @@ def without_repeats(docs: DataFrame, length: int = PASSAGE) -> DataFrame:
     def name_anchors(key: tuple, group: pd.DataFrame) -> pd.DataFrame:
         found = []
         for texts_at, _, _, cut in _stretches(group, length):
-            pairs = np.unique(np.stack([cut.anchor, texts_at[cut.text].astype(np.uint64)]), axis=1) if len(cut.text) \
-                else np.zeros((2, 0), np.uint64)
-            anchors, times = np.unique(pairs[0], return_counts=True)
-            found.append(np.concatenate([anchors, anchors[times > 1]]))
+            order = np.argsort(cut.anchor, kind="stable")
+            anchors, text = cut.anchor[order], cut.text[order]
+            new = np.append(True, anchors[1:] != anchors[:-1])[: len(order)]
+            other = np.append(False, ~new[1:] & (text[1:] != text[:-1]))[: len(order)]
+            found += [anchors[new], np.unique(anchors[other])]
         anchors, times = np.unique(np.concatenate([*found, np.zeros(0, np.uint64)]), return_counts=True)
         anchors = np.concatenate([anchors, anchors[times > 1]])  # twice: in several documents of the block
         return pd.DataFrame([(key[0], at, part["anchors"]) for at, part in _dealt(place(anchors), {"anchors": anchors})],
@@ -173,9 +174,9 @@ def without_repeats(docs: DataFrame, length: int = PASSAGE) -> DataFrame:
 
     def shared_anchors(group: pd.DataFrame) -> pd.DataFrame:
         parts = [np.frombuffer(x, np.uint64) for x in group["anchors"]]
-        anchors, times = np.unique(np.concatenate(parts), return_counts=True)
-        anchors = anchors[times > 1]
-        found = [np.intersect1d(part, anchors) for part in parts]
+        _, own, times = np.unique(np.concatenate(parts), return_inverse=True, return_counts=True)
+        shared = np.split(times[own] > 1, np.cumsum([len(part) for part in parts])[:-1])
+        found = [part[use] for part, use in zip(parts, shared, strict=True)]
         return pd.DataFrame({"block": group["block"], "anchors": [x.tobytes() for x in found]})[[len(x) > 0 for x in found]]
 
     def send_stretches(key: tuple, group: pd.DataFrame, shared: pd.DataFrame) -> pd.DataFrame:
@@ -194,12 +195,13 @@ def without_repeats(docs: DataFrame, length: int = PASSAGE) -> DataFrame:
                     i = np.frombuffer(part["i"], np.int64)
                     where = np.repeat(cut.start[one[i]] - np.cumsum(sizes[i]) + sizes[i], sizes[i]) + np.arange(sizes[i].sum())
                     found.append((key[0], at, cut.name[one[i]].tobytes(), cut.count[one[i]].astype(np.int32).tobytes(),
-                                  doc[first[i]].tobytes(), doc[last[i]].tobytes(), data[where].tobytes()))
-        return pd.DataFrame(found, columns=["block", "place", "names", "counts", "low", "high", "bytes"])
+                                  doc[first[i]].tobytes(), (doc[last[i]] - doc[first[i]]).tobytes(), data[where].tobytes()))
+        return pd.DataFrame(found, columns=["block", "place", "names", "counts", "low", "range", "bytes"])
 
     def least_documents(group: pd.DataFrame) -> pd.DataFrame:
         names, counts = _joined(group["names"], np.int64), _joined(group["counts"], np.int32).astype(np.int64)
-        low, high = _joined(group["low"], np.int64), _joined(group["high"], np.int64)
+        low = _joined(group["low"], np.int64)
+        high = low + _joined(group["range"], np.int64)
         block = np.repeat(group["block"].to_numpy(), group["names"].map(len) // 8)
         data = np.concatenate([_joined(group["bytes"], np.uint8), np.zeros(length + 8, np.uint8)])
         sizes = counts + length - 1
@@ -259,7 +261,7 @@ def without_repeats(docs: DataFrame, length: int = PASSAGE) -> DataFrame:
               .groupBy("place").applyInPandas(shared_anchors, "block long, anchors binary"))
     answers = (by_block.cogroup(shared.groupBy("block"))
                .applyInPandas(send_stretches, "block long, place long, names binary, counts binary,"
-                                              " low binary, high binary, bytes binary")
+                                              " low binary, range binary, bytes binary")
                .groupBy("place").applyInPandas(
                    least_documents, "block long, names binary, first binary, count binary, doc binary"))
     return by_block.cogroup(answers.groupBy("block")).applyInPandas(
