@@ -15,7 +15,7 @@ from lakeload.llm.bytesets import runs, word_hashes
 from lakeload.llm.tables import if_small, stored, texts
 
 #: Words that make up at least this share of the trusted text have an entry of their own,
-#: so that the vocabulary never has more than 1 / share entries. All others are one class.
+#: so that the vocabulary never has more than 1 / share entries. All others, and words seen once, are one class.
 WORD_SHARE = 1e-4
 #: Words of a block of documents that is scored at a time.
 BLOCK_WORDS = 500_000
@@ -43,7 +43,7 @@ def vocabulary(trusted: DataFrame, share: float = WORD_SHARE) -> tuple[np.ndarra
     words = stored(trusted.select("text").mapInArrow(count, "word long, n long").groupBy("word").agg(
         F.sum("n").alias("n")), "words")
     total, distinct = words.agg(F.sum("n"), F.count("*")).first()
-    frequent = [row[0] for row in words.where(F.col("n") >= share * (total or 0)).select("word").collect()]
+    frequent = [row[0] for row in words.where(F.col("n") >= max(2, share * (total or 0))).select("word").collect()]
     return np.sort(np.array(frequent, np.int64)), max(1, distinct - len(frequent))
 
 
