@@ -24,7 +24,7 @@ from lakeload.operators.incremental import new_file_rows as rows_in_files
 from lakeload.operators.join import BROADCAST_ROW_LIMIT, checked_broadcast, distinct_dimension, enrich, key_presence
 from lakeload.operators.neighbours import with_neighbours
 from lakeload.operators.schema import aligned_schema, conform
-from lakeload.operators.tables import LOAD_DATE, VersionedTable, stamp_load
+from lakeload.operators.tables import LOAD_DATE, VersionedTable, file_stamps, stamp_load
 from lakeload.operators.upsert import assert_unique_keys, merge_into, upsert_latest
 from lakeload.functions.text import decimal_text, normalised_label, strip_space
 from lakeload.session import new_run_dir
@@ -531,9 +531,10 @@ def replay_daily_runs(spark: SparkSession, tables_dir: str, variant: str = "upse
 
     The table keeps every run's version, so one replay answers "the table
     after all runs", "as of a day" and "changed since a day". With ``reuse``
-    a replay already built in this session for the same inputs is returned.
+    a replay already built in this session is returned, unless a file of the
+    folder has changed since.
     """
-    key = (spark.sparkContext.applicationId, tables_dir, variant)
+    key = (spark.sparkContext.applicationId, file_stamps(spark, tables_dir), variant)
     if reuse and key in _REPLAYS:
         return _REPLAYS[key]
     t = _tables(spark, tables_dir)
@@ -818,10 +819,8 @@ def approx_distinct_entities_by_state(spark: SparkSession, tables_dir: str) -> D
         F.count(F.lit(1)).alias("n_rows"))
 
 
-# Groups up to this size get the exact nearest-rank value from a sorted list
-# (bounded memory); larger groups use the streaming quantile summary, whose
-# rank error (n / accuracy + 1) then stays within 1% of the group size.
-EXACT_QUANTILE_GROUP = 10_000
+# Quantiles are read off a grid of so many equal steps of one summary per group.
+QUANTILE_STEPS = 1000
 QUANTILE_ACCURACY = 10_000
 
 
@@ -831,21 +830,14 @@ def approx_amount_quantiles_by_state(spark: SparkSession, tables_dir: str,
     group whose rank is within 1% of the group size of q times that size."""
     enriched = (enrich_entities_by_pincode(spark, tables_dir)
                 .where(F.col("amount").isNotNull()).select("statename", "amount"))
-    sizes = enriched.groupBy("statename").agg(F.count(F.lit(1)).alias("_n"))
-    sizes = sizes.select(F.col("statename").alias("_s"), "_n")
-    sizes, _ = checked_broadcast(sizes)
-    sized = enriched.join(sizes, enriched["statename"].eqNullSafe(sizes["_s"])).drop("_s")
-    agg = sized.groupBy("statename").agg(
-        F.count(F.lit(1)).alias("n"),
-        F.percentile_approx("amount", list(quantiles), QUANTILE_ACCURACY).alias("_approx"),
-        F.sort_array(F.collect_list(F.when(F.col("_n") <= EXACT_QUANTILE_GROUP, F.col("amount"))))
-        .alias("_sorted"))
+    grid = [i / QUANTILE_STEPS for i in range(QUANTILE_STEPS + 1)]
+    agg = enriched.groupBy("statename").agg(
+        F.count(F.lit(1)).alias("n"), F.percentile_approx("amount", grid, QUANTILE_ACCURACY).alias("_grid"))
     cols = []
-    for i, (q, name) in enumerate(zip(quantiles, ["p50", "p90", "p99"])):
-        rank = F.greatest(F.lit(1), F.least(F.col("n"), F.round(F.col("n") * F.lit(q)))).cast("int")
-        exact = F.element_at(F.col("_sorted"), rank)
-        cols.append(F.when(F.col("n") <= EXACT_QUANTILE_GROUP, exact)
-                    .otherwise(F.col("_approx")[i]).cast("decimal(18,2)").alias(name))
+    for q, name in zip(quantiles, ["p50", "p90", "p99"]):
+        rank = F.greatest(F.lit(1), F.least(F.col("n"), F.round(F.col("n") * F.lit(q))))
+        step = F.floor(F.lit(QUANTILE_STEPS) * rank / F.col("n")).cast("int") + 1
+        cols.append(F.element_at("_grid", step).cast("decimal(18,2)").alias(name))
     return agg.select("statename", *cols, "n")
 
 

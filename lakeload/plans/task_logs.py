@@ -23,7 +23,7 @@ from lakeload.operators.audit import observed
 from lakeload.operators.choose import pick_greatest
 from lakeload.operators.incremental import listed_files
 from lakeload.operators.join import BROADCAST_ROW_LIMIT, checked_broadcast
-from lakeload.operators.tables import LOAD_DATE, VersionedTable, stamp_load
+from lakeload.operators.tables import LOAD_DATE, VersionedTable, file_stamps, stamp_load
 from lakeload.operators.upsert import upsert_latest
 from lakeload.session import new_run_dir
 from lakeload.sources.files import TableFolder
@@ -480,7 +480,7 @@ _LOG_REPLAYS: dict = {}
 
 def replay_daily_log_runs(spark: SparkSession, tables_dir: str, reuse: bool = True):
     """One incremental task-log run per arrival day, from an empty table."""
-    key = (spark.sparkContext.applicationId, tables_dir)
+    key = (spark.sparkContext.applicationId, file_stamps(spark, tables_dir))
     if reuse and key in _LOG_REPLAYS:
         return _LOG_REPLAYS[key]
     t = TableFolder(spark, tables_dir)

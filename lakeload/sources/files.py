@@ -8,7 +8,7 @@ the hidden ``_metadata.file_path`` column right after the scan.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -58,6 +58,16 @@ POSTAL_COLUMNS = ["pincode", "officename", "officetype", "delivery", "district",
 
 # Microsecond precision survives a JSON round trip only with an explicit format.
 TIMESTAMP_NTZ_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
+# Landed files also hold times with a shorter fraction or none, with a blank for the 'T', or with 'Z'.
+TIMESTAMP_NTZ_FORMS = "yyyy-MM-dd['T'][ ]HH:mm:ss[.SSSSSSSSS]['Z']"
+
+
+def file_uri() -> Column:
+    """The URI of the file a row was read from, with its characters as they are.
+
+    Spark escapes blanks and the like in its URIs; a plus sign stands for itself.
+    """
+    return F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
 
 
 def with_schema_field(schema: T.StructType, name: str) -> T.StructType:
@@ -76,12 +86,12 @@ def read_json_landing(spark: SparkSession, path: str | list[str], schema: T.Stru
     Folder names such as ``dag_id=...`` are not read as partition columns.
     """
     reader = (spark.read.schema(schema)
-              .option("timestampNTZFormat", TIMESTAMP_NTZ_FORMAT)
+              .option("timestampNTZFormat", TIMESTAMP_NTZ_FORMS)
               .option("recursiveFileLookup", "true")
               .option("mode", "PERMISSIVE"))
     df = reader.json(path)
     if lineage:
-        df = df.withColumn(file_col, F.col("_metadata.file_path"))
+        df = df.withColumn(file_col, file_uri())
     return df
 
 

@@ -101,7 +101,7 @@ def _read_header(zf, info) -> list[str] | None:
 
     with zf.open(info) as raw:
         reader = pacsv.open_csv(raw, read_options=pacsv.ReadOptions(block_size=BLOCK_SIZE),
-                                parse_options=pacsv.ParseOptions(newlines_in_values=True))
+                                parse_options=pacsv.ParseOptions(newlines_in_values=True, ignore_empty_lines=False))
         return list(reader.schema.names)
 
 
@@ -172,7 +172,7 @@ class ZippedCsvReader(DataSourceReader):
                     reader = pacsv.open_csv(
                         raw,
                         read_options=pacsv.ReadOptions(block_size=BLOCK_SIZE),
-                        parse_options=pacsv.ParseOptions(newlines_in_values=True),
+                        parse_options=pacsv.ParseOptions(newlines_in_values=True, ignore_empty_lines=False),
                         convert_options=pacsv.ConvertOptions(
                             column_types=string_types, strings_can_be_null=True,
                             quoted_strings_can_be_null=False, null_values=[""]))

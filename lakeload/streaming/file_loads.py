@@ -36,7 +36,8 @@ from lakeload.sources.files import (
     CORRECTION_SCHEMA,
     ENTITY_SCHEMA,
     TASK_LOG_SCHEMA,
-    TIMESTAMP_NTZ_FORMAT,
+    TIMESTAMP_NTZ_FORMS,
+    file_uri,
     with_schema_field,
 )
 
@@ -49,24 +50,29 @@ def read_landing_stream(spark: SparkSession, path: str, schema: T.StructType, fi
     otherwise it is taken from the file each row was read from.
     """
     full = with_schema_field(schema, file_col) if file_in_data else schema
-    reader = (spark.readStream.schema(full).option("timestampNTZFormat", TIMESTAMP_NTZ_FORMAT)
+    reader = (spark.readStream.schema(full).option("timestampNTZFormat", TIMESTAMP_NTZ_FORMS)
               .option("recursiveFileLookup", "true"))
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     df = reader.json(path)
     if not file_in_data:
-        df = df.withColumn(file_col, F.col("_metadata.file_path"))
+        df = df.withColumn(file_col, file_uri())
     return df
 
 
 class _BatchSink:
-    """Base for ``foreachBatch`` sinks that skip batches already applied."""
+    """Base for ``foreachBatch`` sinks that skip batches already applied.
+
+    Batch numbers belong to a stream's checkpoint, so the markers lie there: a
+    new checkpoint on an existing table starts with none.
+    """
 
     def __init__(self, table: VersionedTable):
         self.table = table
+        self.markers = f"{table.root}__batches"
 
     def _marker(self, batch_id: int) -> str:
-        return f"{self.table.root}__batches/{batch_id:012d}"
+        return f"{self.markers}/{batch_id:012d}"
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         if path_exists(self.table.spark, self._marker(batch_id)):
@@ -79,6 +85,7 @@ class _BatchSink:
 
 
 def _run(stream: DataFrame, sink, checkpoint: str, output_mode: str = "append") -> StreamingQuery:
+    sink.markers = f"{checkpoint.rstrip('/')}/applied_batches"
     return (stream.writeStream.foreachBatch(sink).outputMode(output_mode)
             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
 
@@ -139,8 +146,9 @@ class CorrectionStreamSink(_BatchSink):
         winners, w = self.table.stage(corr.newer_corrections(collapsed, applied), f"win-{batch_id}")
         if w == 0:
             return
-        self.applied.write_version(merge_into(applied, winners, ["id"], batch_rows=w))
+        # The main table first: after a crash in between, the batch wins again and repeats the same change.
         self.table.write_version(corr.apply_corrections(self.table.read(), winners, w))
+        self.applied.write_version(merge_into(applied, winners, ["id"], batch_rows=w))
         self.table.publish()
 
 
