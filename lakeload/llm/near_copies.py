@@ -20,11 +20,8 @@ from lakeload.llm.tables import if_small, stored, texts
 HASHES, STEP = 256, 32
 #: Chance to miss a similar pair: by the bands, and by the pruning of candidates.
 BAND_MISS, PRUNE_MISS = 1e-5, 1e-6
-#: Minima that are looked at before the texts of a pair are fetched.
-EARLY = 64
-#: All pairs between groups are compared once they are at most so many per row of the buckets.
-#: A pair counts in each of its common buckets, often dozens.
-PAIRS_PER_ROW = 200
+#: Members of each bucket that meet all others in the rounds before the last.
+LEADS = (2, 8)
 
 _DRAW = np.random.default_rng(11)
 _FLIP = _DRAW.integers(0, 1 << 32, (HASHES, 1), dtype=np.uint32)
@@ -80,7 +77,11 @@ def shingled(column: pa.Array, size: int) -> Iterator[np.ndarray]:
 
 
 def described(docs: DataFrame, size: int, similarity: float) -> DataFrame:
-    """``doc_id``, number of shingles, a digest of their set, its minima and band hashes."""
+    """``doc_id``, number of shingles, a digest of their set, its minima and band hashes.
+
+    Of each minimum, one byte is kept: unequal minima then match once in 256 times, which can only
+    keep a pair that would have been pruned.
+    """
     rows = band_rows(similarity)
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -94,7 +95,7 @@ def described(docs: DataFrame, size: int, similarity: float) -> DataFrame:
             bands = _bands(table, rows)
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), pa.array(counts, pa.int64()), pa.array(keys, pa.binary()),
-                 pa.array([x.tobytes() for x in table], pa.binary()),
+                 pa.array([x.tobytes() for x in table.astype(np.uint8)], pa.binary()),
                  pa.ListArray.from_arrays(np.arange(len(bands) + 1, dtype=np.int32) * bands.shape[1], pa.array(bands.ravel()))],
                 ["doc_id", "n_shingles", "key", "minima", "bands"])
 
@@ -103,8 +104,8 @@ def described(docs: DataFrame, size: int, similarity: float) -> DataFrame:
 
 def _similar(batch: pd.DataFrame, steps: list[tuple[int, int]]) -> np.ndarray:
     """Rows whose signatures stay likely enough to be similar, step by step."""
-    same = (np.frombuffer(b"".join(batch["minima_a"]), np.uint32)
-            == np.frombuffer(b"".join(batch["minima_b"]), np.uint32)).reshape(len(batch), -1)
+    same = (np.frombuffer(b"".join(batch["minima_a"]), np.uint8)
+            == np.frombuffer(b"".join(batch["minima_b"]), np.uint8)).reshape(len(batch), -1)
     alive, matches = np.arange(len(batch)), np.zeros(len(batch), np.int64)
     for n, least in steps:
         matches[alive] += same[alive, n - STEP: n].sum(axis=1)
@@ -115,26 +116,23 @@ def _similar(batch: pd.DataFrame, steps: list[tuple[int, int]]) -> np.ndarray:
 _PAIR = ["a", "b", "own_a", "own_b"]
 
 
-def _confirmed(pairs: DataFrame, compared: DataFrame, size: int, similarity: float) -> DataFrame:
-    """The pairs that are linked: pruned on a part of their minima, then on all, then compared on full sets."""
+def _confirmed(pairs: DataFrame, minima: DataFrame, whole: DataFrame, size: int, similarity: float) -> DataFrame:
+    """The pairs that are linked: pruned on their minima, then compared on full sets."""
     percent, steps = round(similarity * 100), least_matches(similarity)
-    early = [step for step in steps if step[0] <= EARLY]
 
     def prune(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             if len(batch):
-                yield batch.iloc[_similar(batch, early)][_PAIR]
+                yield batch.iloc[_similar(batch, steps)][_PAIR]
 
     def confirm(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            if not len(batch):
-                continue
-            batch, linked = batch.iloc[_similar(batch, steps)], []
+            linked = []
             for one, other in zip(shingled(pa.array(batch["text_a"], pa.large_string()), size),
                                   shingled(pa.array(batch["text_b"], pa.large_string()), size), strict=True):
                 both = len(np.intersect1d(one, other, assume_unique=True))
                 linked.append(100 * both >= percent * (len(one) + len(other) - both))
-            yield batch.loc[linked, _PAIR]
+            yield batch.loc[np.array(linked, bool), _PAIR]
 
     def joined(pairs: DataFrame, table: DataFrame) -> DataFrame:
         for x in "ab":
@@ -142,9 +140,8 @@ def _confirmed(pairs: DataFrame, compared: DataFrame, size: int, similarity: flo
         return pairs
 
     schema = "a long, b long, own_a long, own_b long"
-    start = compared.select("doc_id", F.substring("minima", 1, 4 * EARLY).alias("minima"))
-    likely = stored(joined(pairs, start).mapInPandas(prune, schema), "likely")
-    return stored(joined(likely, compared).mapInPandas(confirm, schema), "confirmed")
+    likely = stored(joined(pairs, minima).mapInPandas(prune, schema), "likely")
+    return stored(joined(likely, whole).mapInPandas(confirm, schema), "confirmed")
 
 
 def near_copies(docs: DataFrame, shingle_words: int = 5, similarity: float = 0.8) -> DataFrame:
@@ -153,11 +150,13 @@ def near_copies(docs: DataFrame, shingle_words: int = 5, similarity: float = 0.8
     Two documents are linked if the Jaccard similarity of their sets, a whole
     percentage, is reached. Documents of one set count as one until the end.
     Documents that share a band of MinHash minima are candidates. A large bucket
-    isn't compared pair by pair: in each round one of its members meets those of
-    other groups, and the links found merge groups. Once few pairs are left, the
-    members outside each bucket's largest group meet all members of other
-    groups, so that no link between groups is lost. A candidate pair is pruned as
-    soon as its posterior similarity is too low, and else compared on full sets.
+    isn't compared pair by pair: first a few of its members meet all others, and
+    the links found merge groups. In the last round, the members that are still
+    outside the bucket's largest group meet those of other groups, so that no link
+    between groups is lost. A bucket with few members outside skips to that. Sets
+    whose sizes alone rule out the similarity don't meet. A candidate pair is
+    pruned as soon as its posterior similarity is too low, and else compared on
+    full sets.
 
     ``docs`` has ``doc_id`` (unique, not null) and ``text``. Texts that are null,
     empty or blank have no shingles and no links; fewer words than a shingle
@@ -166,49 +165,46 @@ def near_copies(docs: DataFrame, shingle_words: int = 5, similarity: float = 0.8
     """
     known = stored(described(docs, shingle_words, similarity), "signatures")
     classes = stored(known.where("n_shingles > 0").groupBy("key").agg(F.min("doc_id").alias("rep")), "sets")
-    bands = known.where("n_shingles > 0").select("doc_id", F.explode("bands").alias("band")).join(
+    bands = known.where("n_shingles > 0").select("doc_id", F.col("n_shingles").alias("size"), F.explode("bands").alias("band")).join(
         if_small(classes.select(F.col("rep").alias("doc_id"))), "doc_id", "left_semi")
     shared = stored(bands.groupBy("band").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high"))
                     .where("low < high").select("band"), "buckets")
-    members = stored(bands.join(shared, "band").select("band", "doc_id"), "members")
+    members = stored(bands.join(shared, "band").select("band", "doc_id", "size"), "members")
     ids = stored(members.select("doc_id").distinct(), "candidates")
-    compared = stored(known.select("doc_id", "minima").join(if_small(ids), "doc_id", "left_semi").join(
-        stored(texts(docs).join(if_small(ids), "doc_id", "left_semi"), "candidate-texts"), "doc_id"), "compared")
+    minima = known.select("doc_id", "minima").join(if_small(ids), "doc_id", "left_semi")
+    whole = stored(texts(docs).join(if_small(ids), "doc_id", "left_semi"), "candidate-texts")
 
     groups = ids.select(F.col("doc_id").alias("node"), F.col("doc_id").alias("component"))
-    own, rounds, found = members.withColumn("own", F.col("doc_id")), 0, True
-    while True:
+    own, percent = members.withColumn("own", F.col("doc_id")), round(similarity * 100)
+    for leads in (*LEADS, None):
         sizes = own.groupBy("band", "own").agg(F.count("*").alias("n")).groupBy("band").agg(
             F.sum("n").alias("n"), F.max(F.struct("n", "own")).alias("largest"))
         sizes = stored(sizes.where("n > largest.n").select(
-            "band", "n", F.col("largest.own").alias("largest"), F.col("largest.n").alias("same")), "buckets")
-        rows, left = sizes.agg(F.sum("n"), F.sum((F.col("n") - F.col("same")) * F.col("n"))).first()
-        if not rows:
+            "band", "n", F.col("largest.own").alias("largest"), (F.col("n") - F.col("largest.n")).alias("outside")), "buckets")
+        if sizes.isEmpty():
             break
-        own = stored(own.join(sizes.select("band", "largest"), "band"), "members")
-        last = not found or left <= PAIRS_PER_ROW * rows
-        if last:
-            leads = own.where("own <> largest").select("band", "doc_id", "own")
-        else:
-            order = F.xxhash64("doc_id", F.lit(rounds)).alias("order")
-            leads = own.groupBy("band").agg(F.min(F.struct(order, "doc_id", "own")).alias("x")).select("band", "x.doc_id", "x.own")
+        last, outside = F.lit(leads is None), F.col("own") != F.col("largest")
+        if leads:
+            last = F.col("outside") <= leads
+            drawn = F.pmod(F.xxhash64("doc_id", F.lit(leads)), F.lit(1 << 30)) * F.col("n") < leads * (1 << 30)
+            outside = F.when(last, outside).otherwise(drawn)
+        own = stored(own.join(sizes, "band").select(*own.columns, last.alias("last"), outside.alias("leads")), "members")
         one, other = F.struct("doc_id", "own"), F.struct(F.col("lead").alias("doc_id"), F.col("lead_own").alias("own"))
-        pairs = (own.join(stored(leads.toDF("band", "lead", "lead_own"), "leads"), "band").where("own <> lead_own")
+        met = own.where("leads").select("band", F.col("doc_id").alias("lead"), F.col("own").alias("lead_own"),
+                                        F.col("size").alias("lead_size"))
+        pairs = (own.join(met, "band").where("own <> lead_own")
+                 .where(100 * F.least("size", "lead_size") >= percent * F.greatest("size", "lead_size"))
                  .select(F.least(one, other).alias("x"), F.greatest(one, other).alias("y")).distinct()
                  .select(F.col("x.doc_id").alias("a"), F.col("y.doc_id").alias("b"),
                          F.col("x.own").alias("own_a"), F.col("y.own").alias("own_b")))
-        links = _confirmed(stored(pairs, "pairs"), compared, shingle_words, similarity)
-        found, rounds = not links.isEmpty(), rounds + 1
-        if found:
+        links = _confirmed(stored(pairs, "pairs"), minima, whole, shingle_words, similarity)
+        own = own.where("NOT last AND NOT leads").drop("last", "leads")
+        if not links.isEmpty():
             merged = stored(components(links.select(F.col("own_a").alias("a"), F.col("own_b").alias("b")))
                             .toDF("own", "merged"), "merged")
-            own = own.join(merged, "own", "left").select("band", "doc_id", F.coalesce("merged", "own").alias("own"))
+            own = own.join(merged, "own", "left").select("band", "doc_id", "size", F.coalesce("merged", "own").alias("own"))
             groups = stored(groups.join(merged, F.col("component") == F.col("own"), "left").select(
                 "node", F.coalesce("merged", "component").alias("component")), "groups")
-        else:
-            own = own.drop("largest")
-        if last:
-            break
     least = classes.join(groups, F.col("rep") == F.col("node"), "left").select(
         "key", F.coalesce("component", "rep").alias("component"))
     return known.select("doc_id", "n_shingles", "key").join(stored(least, "groups"), "key", "left").select(
