@@ -48,11 +48,6 @@ def micros_between(later: Column, earlier: Column) -> Column:
     return F.timestamp_diff("MICROSECOND", earlier, later)
 
 
-def hours_between(later: Column, earlier: Column) -> Column:
-    """``later - earlier`` in hours with fractions."""
-    return micros_between(later, earlier) / F.lit(3_600_000_000.0)
-
-
 def seconds_between(later: Column, earlier: Column) -> Column:
     """``later - earlier`` in seconds with fractions."""
     return micros_between(later, earlier) / F.lit(1_000_000.0)

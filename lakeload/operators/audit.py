@@ -14,13 +14,6 @@ def duplicate_keys(df: DataFrame, keys: Sequence[str], count_name: str = "n") ->
             .where(F.col(count_name) > 1))
 
 
-def assert_unique(df: DataFrame, keys: Sequence[str]) -> None:
-    """Fail when ``keys`` repeat in ``df`` (validation after a load)."""
-    dup = duplicate_keys(df, keys).limit(1).collect()
-    if dup:
-        raise AssertionError(f"key {dup[0].asDict()} occurs more than once")
-
-
 def unique_key_rows(df: DataFrame, keys: Sequence[str]) -> int:
     """Row count of ``df``, failing when ``keys`` repeat (one pass)."""
     per_key = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
@@ -31,10 +24,6 @@ def unique_key_rows(df: DataFrame, keys: Sequence[str]) -> int:
     return int(row["rows"] or 0)
 
 
-def row_count(df: DataFrame) -> int:
-    return df.count()
-
-
 def observed(df: DataFrame, name: str, **metrics) -> tuple[DataFrame, Observation]:
     """Attach metrics gathered by whichever action next runs over ``df``.
 

@@ -53,9 +53,6 @@ TASK_LOG_SCHEMA = T.StructType([
 ORGANISATION_COLUMNS = ["Index", "OrganizationId", "Name", "Website", "Country",
                         "Description", "Founded", "Industry", "Numberofemployees"]
 
-POSTAL_COLUMNS = ["pincode", "officename", "officetype", "delivery", "district",
-                  "statename", "latitude", "longitude"]
-
 # Microsecond precision survives a JSON round trip only with an explicit format.
 TIMESTAMP_NTZ_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
 # Landed files also hold times with a shorter fraction or none, with a blank for the 'T', or with 'Z'.
