@@ -9,7 +9,7 @@ from math import comb
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lakeload.llm.bytesets import mix, runs, shingle_hashes, word_hashes
@@ -20,6 +20,8 @@ from lakeload.llm.tables import if_small, stored, texts
 HASHES, STEP = 256, 32
 #: Chance to miss a similar pair: by the bands, and by the pruning of candidates.
 BAND_MISS, PRUNE_MISS = 1e-5, 1e-6
+#: Bits of the sketch that bounds how much two sets differ.
+SKETCH_BITS = 512
 #: Members of each bucket that meet all others in the rounds before the last.
 LEADS = (2, 8)
 
@@ -76,8 +78,18 @@ def shingled(column: pa.Array, size: int) -> Iterator[np.ndarray]:
             yield shingle_hashes(words[start:end], size)
 
 
+def parity_sketch(shingles: np.ndarray) -> np.ndarray:
+    """Each bit tells whether an odd number of shingles falls on it.
+
+    Each shingle that only one of two sets has flips one bit, so the sets differ in
+    at least as many shingles as their sketches differ in bits.
+    """
+    odd = np.bincount((shingles % np.uint64(SKETCH_BITS)).astype(np.int64), minlength=SKETCH_BITS) & 1
+    return np.packbits(odd.astype(bool)).view(np.int64)
+
+
 def described(docs: DataFrame, size: int, similarity: float) -> DataFrame:
-    """``doc_id``, number of shingles, a digest of their set, its minima and band hashes.
+    """``doc_id``, number of shingles, a digest of their set, its sketch, minima and band hashes.
 
     Of each minimum, one byte is kept: unequal minima then match once in 256 times, which can only
     keep a pair that would have been pruned.
@@ -86,20 +98,22 @@ def described(docs: DataFrame, size: int, similarity: float) -> DataFrame:
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            counts, keys, minima = [], [], []
+            counts, keys, minima, sketches = [], [], [], []
             for shingles in shingled(batch.column("text"), size):
                 counts.append(len(shingles))
                 keys.append(blake2b(shingles.tobytes(), digest_size=16).digest() if len(shingles) else None)
+                sketches.append(parity_sketch(shingles))
                 minima.append(signature(shingles) if len(shingles) else np.zeros(HASHES, np.uint32))
             table = np.array(minima, np.uint32).reshape(-1, HASHES)
             bands = _bands(table, rows)
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.array(counts, pa.int64()), pa.array(keys, pa.binary()),
+                [batch.column("doc_id"), pa.array(counts, pa.int64()), pa.array(keys, pa.binary()), pa.array(sketches, pa.list_(pa.int64())),
                  pa.array([x.tobytes() for x in table.astype(np.uint8)], pa.binary()),
                  pa.ListArray.from_arrays(np.arange(len(bands) + 1, dtype=np.int32) * bands.shape[1], pa.array(bands.ravel()))],
-                ["doc_id", "n_shingles", "key", "minima", "bands"])
+                ["doc_id", "n_shingles", "key", "sketch", "minima", "bands"])
 
-    return texts(docs).mapInArrow(describe, "doc_id long, n_shingles long, key binary, minima binary, bands array<long>")
+    return texts(docs).mapInArrow(
+        describe, "doc_id long, n_shingles long, key binary, sketch array<long>, minima binary, bands array<long>")
 
 
 def _similar(batch: pd.DataFrame, steps: list[tuple[int, int]]) -> np.ndarray:
@@ -113,6 +127,17 @@ def _similar(batch: pd.DataFrame, steps: list[tuple[int, int]]) -> np.ndarray:
     return alive
 
 
+def may_be_similar(similarity: float) -> Column:
+    """Whether a member and a lead of a bucket can be similar enough, by their sizes and sketches.
+
+    At a Jaccard similarity of s, sets differ in (1 - s) / (1 + s) of their sizes' sum at most.
+    """
+    percent = round(similarity * 100)
+    bits = sum((F.bit_count(F.col("sketch")[k].bitwiseXOR(F.col("lead_sketch")[k])) for k in range(SKETCH_BITS // 64)), F.lit(0))
+    return ((100 + percent) * F.greatest(bits, F.abs(F.col("size") - F.col("lead_size")))
+            <= (100 - percent) * (F.col("size") + F.col("lead_size")))
+
+
 _PAIR = ["a", "b", "own_a", "own_b"]
 
 
@@ -154,7 +179,7 @@ def near_copies(docs: DataFrame, shingle_words: int = 5, similarity: float = 0.8
     the links found merge groups. In the last round, the members that are still
     outside the bucket's largest group meet those of other groups, so that no link
     between groups is lost. A bucket with few members outside skips to that. Sets
-    whose sizes alone rule out the similarity don't meet. A candidate pair is
+    whose sizes or sketches rule out the similarity don't meet. A candidate pair is
     pruned as soon as its posterior similarity is too low, and else compared on
     full sets.
 
@@ -165,17 +190,19 @@ def near_copies(docs: DataFrame, shingle_words: int = 5, similarity: float = 0.8
     """
     known = stored(described(docs, shingle_words, similarity), "signatures")
     classes = stored(known.where("n_shingles > 0").groupBy("key").agg(F.min("doc_id").alias("rep")), "sets")
-    bands = known.where("n_shingles > 0").select("doc_id", F.col("n_shingles").alias("size"), F.explode("bands").alias("band")).join(
+    bands = known.where("n_shingles > 0").select("doc_id", F.explode("bands").alias("band")).join(
         if_small(classes.select(F.col("rep").alias("doc_id"))), "doc_id", "left_semi")
     shared = stored(bands.groupBy("band").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high"))
                     .where("low < high").select("band"), "buckets")
-    members = stored(bands.join(shared, "band").select("band", "doc_id", "size"), "members")
+    members = stored(bands.join(shared, "band").select("band", "doc_id"), "members")
     ids = stored(members.select("doc_id").distinct(), "candidates")
     minima = known.select("doc_id", "minima").join(if_small(ids), "doc_id", "left_semi")
     whole = stored(texts(docs).join(if_small(ids), "doc_id", "left_semi"), "candidate-texts")
 
     groups = ids.select(F.col("doc_id").alias("node"), F.col("doc_id").alias("component"))
-    own, percent = members.withColumn("own", F.col("doc_id")), round(similarity * 100)
+    own = members.withColumn("own", F.col("doc_id"))
+    sketches = stored(known.select("doc_id", F.col("n_shingles").alias("size"), "sketch").join(
+        if_small(ids), "doc_id", "left_semi"), "sketches")
     for leads in (*LEADS, None):
         sizes = own.groupBy("band", "own").agg(F.count("*").alias("n")).groupBy("band").agg(
             F.sum("n").alias("n"), F.max(F.struct("n", "own")).alias("largest"))
@@ -190,10 +217,10 @@ def near_copies(docs: DataFrame, shingle_words: int = 5, similarity: float = 0.8
             outside = F.when(last, outside).otherwise(drawn)
         own = stored(own.join(sizes, "band").select(*own.columns, last.alias("last"), outside.alias("leads")), "members")
         one, other = F.struct("doc_id", "own"), F.struct(F.col("lead").alias("doc_id"), F.col("lead_own").alias("own"))
-        met = own.where("leads").select("band", F.col("doc_id").alias("lead"), F.col("own").alias("lead_own"),
-                                        F.col("size").alias("lead_size"))
-        pairs = (own.join(met, "band").where("own <> lead_own")
-                 .where(100 * F.least("size", "lead_size") >= percent * F.greatest("size", "lead_size"))
+        sketched = own.join(sketches, "doc_id")
+        met = sketched.where("leads").select("band", F.col("doc_id").alias("lead"), F.col("own").alias("lead_own"),
+                                        F.col("size").alias("lead_size"), F.col("sketch").alias("lead_sketch"))
+        pairs = (sketched.join(met, "band").where("own <> lead_own").where(may_be_similar(similarity))
                  .select(F.least(one, other).alias("x"), F.greatest(one, other).alias("y")).distinct()
                  .select(F.col("x.doc_id").alias("a"), F.col("y.doc_id").alias("b"),
                          F.col("x.own").alias("own_a"), F.col("y.own").alias("own_b")))
@@ -202,7 +229,7 @@ def near_copies(docs: DataFrame, shingle_words: int = 5, similarity: float = 0.8
         if not links.isEmpty():
             merged = stored(components(links.select(F.col("own_a").alias("a"), F.col("own_b").alias("b")))
                             .toDF("own", "merged"), "merged")
-            own = own.join(merged, "own", "left").select("band", "doc_id", "size", F.coalesce("merged", "own").alias("own"))
+            own = own.join(merged, "own", "left").select("band", "doc_id", F.coalesce("merged", "own").alias("own"))
             groups = stored(groups.join(merged, F.col("component") == F.col("own"), "left").select(
                 "node", F.coalesce("merged", "component").alias("component")), "groups")
     least = classes.join(groups, F.col("rep") == F.col("node"), "left").select(
