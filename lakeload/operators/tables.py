@@ -62,16 +62,6 @@ def list_files(spark: SparkSession, root: str) -> list[str]:
     return sorted(out)
 
 
-def file_stamps(spark: SparkSession, root: str) -> tuple:
-    """Path, size and change time of every file under ``root``, to notice replaced inputs."""
-    fs, jpath = _fs(spark, root)
-    out, it = [], fs.listFiles(jpath, True)
-    while it.hasNext():
-        found = it.next()
-        out.append((str(found.getPath().toString()), found.getLen(), found.getModificationTime()))
-    return tuple(sorted(out))
-
-
 def write_text_file(spark: SparkSession, path: str, text: str) -> None:
     """Write a small marker or manifest file through the Hadoop file system."""
     fs, jpath = _fs(spark, path)

@@ -24,7 +24,7 @@ from lakeload.operators.incremental import new_file_rows as rows_in_files
 from lakeload.operators.join import BROADCAST_ROW_LIMIT, checked_broadcast, distinct_dimension, enrich, key_presence
 from lakeload.operators.neighbours import with_neighbours
 from lakeload.operators.schema import aligned_schema, conform
-from lakeload.operators.tables import LOAD_DATE, VersionedTable, file_stamps, stamp_load
+from lakeload.operators.tables import LOAD_DATE, VersionedTable, stamp_load
 from lakeload.operators.upsert import assert_unique_keys, merge_into, upsert_latest
 from lakeload.functions.text import decimal_text, normalised_label, strip_space
 from lakeload.session import new_run_dir
@@ -521,22 +521,13 @@ def arrival_days(landing: DataFrame, feed: str) -> list[dt.date]:
     return sorted(r.d for r in days.collect())
 
 
-_REPLAYS: dict = {}
-
-
-def replay_daily_runs(spark: SparkSession, tables_dir: str, variant: str = "upsert",
-                      reuse: bool = True) -> tuple[EntityTable, list[RunReport]]:
+def replay_daily_runs(spark: SparkSession, tables_dir: str, variant: str = "upsert") -> tuple[EntityTable, list[RunReport]]:
     """Run the incremental load once per arrival day, in day order, from an
     empty target, each run seeing the files landed by its day.
 
     The table keeps every run's version, so one replay answers "the table
-    after all runs", "as of a day" and "changed since a day". With ``reuse``
-    a replay already built in this session is returned, unless a file of the
-    folder has changed since.
+    after all runs", "as of a day" and "changed since a day".
     """
-    key = (spark.sparkContext.applicationId, file_stamps(spark, tables_dir), variant)
-    if reuse and key in _REPLAYS:
-        return _REPLAYS[key]
     t = _tables(spark, tables_dir)
     records, postal, landing = t.read("entity_records"), t.read("pincode_master"), t.read("landing_files")
     table = EntityTable(spark, new_run_dir(spark, f"entities-{variant}"), variant)
@@ -544,7 +535,6 @@ def replay_daily_runs(spark: SparkSession, tables_dir: str, variant: str = "upse
     for day in arrival_days(landing, ENTITY_FEED):
         listing = listed_files(landing, ENTITY_FEED, through_day=day)
         reports.append(table.load_incremental(records, postal, listing, run_date=day))
-    _REPLAYS[key] = (table, reports)
     return table, reports
 
 

@@ -22,7 +22,7 @@ from lakeload.functions.text import strip_space, website_host
 from lakeload.functions.times import epoch_millis_of_second
 from lakeload.operators.audit import duplicate_keys, observed
 from lakeload.operators.tables import VersionedTable, ensure_database, save_as_managed_table
-from lakeload.session import new_run_dir
+from lakeload.session import new_run_dir, work_dir
 from lakeload.sources import zipcsv
 from lakeload.sources.files import ORGANISATION_COLUMNS, TableFolder, read_csv_inferred, read_csv_text
 
@@ -224,17 +224,24 @@ class SegmentExport:
     """Time-ordered Parquet export of a serving table.
 
     Each export is a new version: rows are range-partitioned on the time
-    column and sorted within files, so files cover non-overlapping time
-    ranges; the previous export stays readable until the new one commits.
+    column and then on ``spread_col``, and sorted within files. Files of one load,
+    whose rows all carry one instant, so share that instant and nothing more.
+    The previous export stays readable until the new one commits.
     """
 
     def __init__(self, spark: SparkSession, root: str, name: str = "serving.organisations"):
         self.table = VersionedTable(spark, root, name)
 
-    def export(self, df: DataFrame, time_col: str = "event_time", segments: int = 8) -> int:
-        ordered = df.repartitionByRange(segments, time_col).sortWithinPartitions(time_col)
-        version = self.table.write_version(ordered)
+    def export(self, df: DataFrame, time_col: str = "event_time", segments: int | None = None,
+               spread_col: str = "Index") -> int:
+        """Write and publish the next version and, as ``<name>_files``, its file listing."""
+        by = [time_col, spread_col]
+        ordered = df.repartitionByRange(segments, *by) if segments else df.repartitionByRange(*by)
+        version = self.table.write_version(ordered.sortWithinPartitions(*by))
         self.table.publish()
+        files = self.table.side_table("files")
+        files.write_version(self.listing(time_col))
+        files.publish()
         return version
 
     def rows(self) -> DataFrame:
@@ -252,8 +259,8 @@ class SegmentExport:
 def export_organisation_segments(spark: SparkSession, tables_dir: str,
                                  as_of: dt.datetime | None = EXPORT_AS_OF) -> DataFrame:
     """Organisations shaped to the serving schema and exported as
-    time-ordered Parquet files; returns the exported rows."""
-    export = SegmentExport(spark, new_run_dir(spark, "serving-organisations"))
+    time-ordered Parquet files that replace the last export; returns the exported rows."""
+    export = SegmentExport(spark, work_dir(spark, "serving-organisations"))
     export.export(conform_to_serving(_orgs(spark, tables_dir), as_of))
     return export.rows()
 

@@ -23,7 +23,7 @@ from lakeload.operators.audit import observed
 from lakeload.operators.choose import pick_greatest
 from lakeload.operators.incremental import listed_files
 from lakeload.operators.join import BROADCAST_ROW_LIMIT, checked_broadcast
-from lakeload.operators.tables import LOAD_DATE, VersionedTable, file_stamps, stamp_load
+from lakeload.operators.tables import LOAD_DATE, VersionedTable, stamp_load
 from lakeload.operators.upsert import upsert_latest
 from lakeload.session import new_run_dir
 from lakeload.sources.files import TableFolder
@@ -405,7 +405,9 @@ class TaskLogTable:
     """Flat, keyed table of task-log lines, one row per composite key.
 
     Full loads overwrite the table; incremental loads upsert the lines of
-    files no target row names, the incoming line winning a shared key.
+    files no target row names. Of lines that share a key, the one that is
+    greatest over all columns stays, whichever run brings it, so that reading a
+    file again changes nothing.
     """
 
     def __init__(self, spark: SparkSession, root: str, name: str = TARGET_NAME):
@@ -455,7 +457,12 @@ class TaskLogTable:
         if listing_small:
             fresh = F.broadcast(fresh)
         new_lines = lines.join(fresh, "log_file", "left_semi")
-        staged, pending = self.table.stage(collapse_keys(table_rows(new_lines)), f"run-{run_date}")
+        found = collapse_keys(table_rows(new_lines))
+        rest = [c for c in TABLE_COLUMNS if c not in KEY]
+        held = target.select(F.struct(*KEY).alias("_key"), F.struct(*rest).alias("_held"))
+        better = found.join(held, F.struct(*[found[c] for c in KEY]).eqNullSafe(held["_key"]), "left").where(
+            F.col("_held").isNull() | (F.struct(*[found[c] for c in rest]) > F.col("_held"))).select(found.columns)
+        staged, pending = self.table.stage(better, f"run-{run_date}")
         if pending == 0:
             return LogRunReport(run_date, "incremental", 0, 0, target.count(),
                                 self.table.current_version(), False)
@@ -475,14 +482,9 @@ SELECT DISTINCT dag_id, run_id, task_id, timestamp
 FROM (SELECT *, {_PATH_IDS_SQL} FROM task_log_lines)
 """
 
-_LOG_REPLAYS: dict = {}
 
-
-def replay_daily_log_runs(spark: SparkSession, tables_dir: str, reuse: bool = True):
+def replay_daily_log_runs(spark: SparkSession, tables_dir: str):
     """One incremental task-log run per arrival day, from an empty table."""
-    key = (spark.sparkContext.applicationId, file_stamps(spark, tables_dir))
-    if reuse and key in _LOG_REPLAYS:
-        return _LOG_REPLAYS[key]
     t = TableFolder(spark, tables_dir)
     lines, landing = t.read("task_log_lines"), t.read("landing_files")
     table = TaskLogTable(spark, new_run_dir(spark, "task-logs"))
@@ -492,7 +494,6 @@ def replay_daily_log_runs(spark: SparkSession, tables_dir: str, reuse: bool = Tr
         <= BROADCAST_ROW_LIMIT
     reports = [table.load_incremental(lines, listed_files(landing, LOG_FEED, through_day=d), d, small)
                for d in days]
-    _LOG_REPLAYS[key] = (table, reports)
     return table, reports
 
 

@@ -1,16 +1,15 @@
 """Zipped CSV as a named Spark data source (``format("zipped_csv")``).
 
 Write: every write task produces one deflated archive holding one CSV member
-(``data.csv``) with a header line. Archives become part of the table only on
-commit, when a manifest naming the table's archives is published; overwrite
-starts a new list, append extends the current one, and an aborted job's
-archives are never listed.
+(``data.csv``) with a header line, under a name that readers skip. On commit
+the archives get their final names. Overwrite first notes which archives it
+replaces; readers skip those, but the files stay, since this library removes
+nothing that another run wrote.
 
-Read: one task per archive. Every member of every listed archive is read
-once, skipping its header; empty members and marker files (names starting
+Read: one task per archive. Every member of every other archive in the folder,
+whoever put it there, is read once, skipping its header; empty members and marker files (names starting
 with ``_`` or ``.``) are skipped. The schema is the header, all text, unless
-one is given; an archive whose header differs fails with its name. A folder
-without a manifest is read as all of its ``*.zip`` files in name order.
+one is given; an archive whose header differs fails with its name.
 
 CSV text is encoded and parsed by Arrow a batch at a time. Null is written as
 an empty unquoted field and empty text as ``""``, so both survive the round
@@ -19,7 +18,6 @@ trip, as do commas, quotes, line breaks and non-ASCII text.
 
 from __future__ import annotations
 
-import json
 import sys
 import uuid
 from dataclasses import dataclass, field
@@ -36,7 +34,8 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 FORMAT_NAME = "zipped_csv"
 MEMBER_NAME = "data.csv"
-MANIFEST_DIR = "_manifests"
+# Files that name the archives an overwrite has replaced, one a line.
+REPLACED_PREFIX = "_replaced-"
 # Largest CSV row Arrow must hold in one block (long descriptions, documents).
 BLOCK_SIZE = 64 << 20
 
@@ -56,37 +55,19 @@ def _is_marker(name: str) -> bool:
     return base.startswith("_") or base.startswith(".")
 
 
-def _latest_manifest(fs, root: str):
-    import pyarrow.fs as pafs
-
-    info = fs.get_file_info(f"{root}/{MANIFEST_DIR}")
-    if info.type != pafs.FileType.Directory:
-        return None, 0
-    entries = fs.get_file_info(pafs.FileSelector(f"{root}/{MANIFEST_DIR}"))
-    seqs = []
-    for e in entries:
-        stem = e.base_name.split(".")[0]
-        if e.base_name.endswith(".json") and stem.isdigit():
-            seqs.append(int(stem))
-    if not seqs:
-        return None, 0
-    seq = max(seqs)
-    with fs.open_input_stream(f"{root}/{MANIFEST_DIR}/{seq:08d}.json") as f:
-        return json.loads(f.read().decode("utf-8"))["archives"], seq
-
-
 def list_archives(path: str) -> list[str]:
-    """Archive names that make up the table at ``path``, in read order."""
+    """Archive names that make up the table at ``path``, in name order: all
+    archives in the folder but those that an overwrite has replaced."""
     import pyarrow.fs as pafs
 
     fs, root = _filesystem(path)
-    listed, _ = _latest_manifest(fs, root)
-    if listed is not None:
-        return list(listed)
-    entries = fs.get_file_info(pafs.FileSelector(root))
-    return sorted(e.base_name for e in entries
-                  if e.type == pafs.FileType.File and e.base_name.endswith(".zip")
-                  and not _is_marker(e.base_name))
+    names = {e.base_name for e in fs.get_file_info(pafs.FileSelector(root)) if e.type == pafs.FileType.File}
+    replaced = set()
+    for name in names:
+        if name.startswith(REPLACED_PREFIX):
+            with fs.open_input_stream(f"{root}/{name}") as f:
+                replaced.update(f.read().decode("utf-8").split("\n"))
+    return sorted(n for n in names - replaced if n.endswith(".zip") and not _is_marker(n))
 
 
 def _members(zf):
@@ -207,7 +188,7 @@ class ZippedCsvWriter(DataSourceArrowWriter):
         fs, root = _filesystem(self.path)
         fs.create_dir(root, recursive=True)
         options = pacsv.WriteOptions(include_header=True, quoting_style="needed")
-        with fs.open_output_stream(f"{root}/{name}") as out, \
+        with fs.open_output_stream(f"{root}/_{name}") as out, \
                 zipfile.ZipFile(out, "w", compression=zipfile.ZIP_DEFLATED) as zf, \
                 zf.open(MEMBER_NAME, "w", force_zip64=True) as member:
             writer = None
@@ -225,16 +206,13 @@ class ZippedCsvWriter(DataSourceArrowWriter):
 
     def commit(self, messages):
         fs, root = _filesystem(self.path)
-        new = sorted(a for m in messages if m is not None for a in m.archives)
-        current, seq = _latest_manifest(fs, root)
-        if current is None and not self.overwrite:
-            current = list_archives(self.path)
-        archives = new if self.overwrite else list(current or []) + new
-        fs.create_dir(f"{root}/{MANIFEST_DIR}", recursive=True)
-        tmp = f"{root}/{MANIFEST_DIR}/_tmp-{self.job}"
-        with fs.open_output_stream(tmp) as out:
-            out.write(json.dumps({"archives": archives, "job": self.job}).encode("utf-8"))
-        fs.move(tmp, f"{root}/{MANIFEST_DIR}/{seq + 1:08d}.json")
+        fs.create_dir(root, recursive=True)
+        if self.overwrite and (old := list_archives(self.path)):
+            with fs.open_output_stream(f"{root}/{REPLACED_PREFIX}{self.job}") as out:
+                out.write("\n".join(old).encode("utf-8"))
+        for m in messages:
+            for a in (m.archives if m is not None else []):
+                fs.move(f"{root}/_{a}", f"{root}/{a}")
 
     def abort(self, messages):
         # Only archives this job wrote are removed; nothing else is touched.
@@ -242,7 +220,7 @@ class ZippedCsvWriter(DataSourceArrowWriter):
         for m in messages:
             for a in (m.archives if m is not None else []):
                 try:
-                    fs.delete_file(f"{root}/{a}")
+                    fs.delete_file(f"{root}/_{a}")
                 except OSError:
                     pass
 

@@ -73,9 +73,14 @@ def test_segment_export_files_cover_disjoint_time_ranges(spark):
     listing = sorted(export.listing().collect(), key=lambda r: r["min_time"])
     assert sum(r["n_rows"] for r in listing) == 2000
     for a, b in zip(listing, listing[1:]):
-        assert a["max_time"] < b["min_time"]
+        assert a["max_time"] <= b["min_time"]
     export.export(varied.limit(10), segments=1)
     assert export.rows().count() == 10
+    # one load, one instant: the rows still fill several files, and the listing is published
+    export.export(stamped, segments=4)
+    files = spark.table("serving.organisations_files").collect()
+    assert len(files) == 4 and sum(r["n_rows"] for r in files) == 2000 and max(r["n_rows"] for r in files) < 1000
+    assert {(r["min_time"], r["max_time"]) for r in files} == {(1711953015000, 1711953015000)}
 
 
 def test_lookup_dictionary_can_be_replaced(spark):

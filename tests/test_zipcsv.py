@@ -40,6 +40,16 @@ def test_overwrite_replaces_and_append_adds(spark):
     write_zip_csv(df, path, "append", archives=2)
     assert read_zip_csv(spark, path).count() == 4
     assert read_zip_csv(spark, path).rdd.getNumPartitions() == 4
+    _archive(f"{_local(path)}/added.zip", {"data.csv": "Index,Name,Description\n9,by hand,\n"})
+    assert read_zip_csv(spark, path).count() == 5
+    write_zip_csv(df, path, "overwrite", archives=1)
+    assert read_zip_csv(spark, path).count() == 2
+
+
+def test_null_rows_of_one_column_survive(spark):
+    path = f"{new_run_dir(spark, 'zip')}/n"
+    write_zip_csv(spark.createDataFrame([("a",), (None,), ("",)], "Index STRING"), path, "overwrite", archives=1)
+    assert sorted((r[0] for r in read_zip_csv(spark, path).collect()), key=str) == ["", None, "a"]
 
 
 def _archive(path: str, members: dict) -> None:
