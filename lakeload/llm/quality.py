@@ -11,12 +11,9 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lakeload.llm.bytesets import runs, word_hashes
+from lakeload.llm.bytesets import mix, runs, word_hashes
 from lakeload.llm.tables import if_small, stored, texts
 
-#: Words that make up at least this share of the trusted text have an entry of their own,
-#: so that the vocabulary never has more than 1 / share entries. All others, and words seen once, are one class.
-WORD_SHARE = 1e-4
 #: Words of a block of documents that is scored at a time.
 BLOCK_WORDS = 500_000
 #: Documents of a language are kept up to this quantile of its trusted documents' perplexity ...
@@ -25,72 +22,63 @@ QUANTILE = 0.99
 SLACK = 1.5
 #: Short texts vary more. They are judged as if so many words of the usual perplexity followed.
 USUAL_WORDS = 20
-_RARE, _EDGE = 0, 1  # entries of the class of rare words and of the start of a text
+#: Words of a shard of the model that are looked up in one task, and the fewest bits that name a shard.
+SHARD_WORDS, SHARD_BITS = 2_000_000, 9
+#: Stand for the start of a text, and for the same word again, which makes no sentence and is never trained.
+_EDGE, _AGAIN = (int(x) for x in mix(np.array([1, 2], np.uint64)).view(np.int64))
 
 
-def _counted(column: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    for _, _, data, offsets in runs(column):
-        yield np.unique(word_hashes(data, offsets)[0], return_counts=True)
-
-
-def vocabulary(trusted: DataFrame, share: float = WORD_SHARE) -> tuple[np.ndarray, int]:
-    """Hashes of the frequent words of all trusted texts, and how many rare ones there are."""
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for words, n in _counted(batch.column("text")):
-                yield pa.RecordBatch.from_arrays([pa.array(words.view(np.int64)), pa.array(n)], ["word", "n"])
-
-    words = stored(trusted.select("text").mapInArrow(count, "word long, n long").groupBy("word").agg(
-        F.sum("n").alias("n")), "words")
-    total, distinct = words.agg(F.sum("n"), F.count("*")).first()
-    frequent = [row[0] for row in words.where(F.col("n") >= max(2, share * (total or 0))).select("word").collect()]
-    return np.sort(np.array(frequent, np.int64)), max(1, distinct - len(frequent))
-
-
-def encoded(docs: DataFrame, words: np.ndarray) -> DataFrame:
-    """Each document's words as entry numbers, in blocks that are scored together."""
+def encoded(docs: DataFrame) -> DataFrame:
+    """Each document's words as 64-bit hashes, in blocks that are scored together."""
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         block, size = TaskContext.get().partitionId() << 33, 0
         for batch in batches:
-            blocks, ids = [], []
+            blocks, sizes, words = [], [], []
             for _, _, data, offsets in runs(batch.column("text")):
                 found, first = word_hashes(data, offsets)
-                found = found.view(np.int64)
-                at = np.minimum(np.searchsorted(words, found), max(len(words) - 1, 0))
-                known = (words[at] == found) if len(words) else np.zeros(len(found), bool)
-                known[1:] &= found[1:] != found[:-1]  # the same word again makes no sentence
-                entry = np.where(known, at + 2, _RARE).astype("<u2")
+                again = np.append(False, found[1:] == found[:-1])[: len(found)]
+                again[first[:-1][first[:-1] < first[1:]]] = False  # the word before belongs to another text
+                found = np.where(again, _AGAIN, found.view(np.int64))
                 for a, b in zip(first[:-1], first[1:], strict=True):
                     block, size = (block + 1, 0) if size > BLOCK_WORDS else (block, size + b - a)
                     blocks.append(block)
-                    ids.append(entry[a:b].tobytes())
+                    sizes.append(b - a)
+                    words.append(found[a:b].tobytes())
             yield pa.RecordBatch.from_arrays(
-                [pa.array(blocks, pa.int64()), batch.column("doc_id"), batch.column("lang"), pa.array(ids, pa.binary())],
-                ["block", "doc_id", "lang", "words"])
+                [pa.array(blocks, pa.int64()), batch.column("doc_id"), batch.column("lang"), batch.column("trusted"),
+                 pa.array(sizes, pa.int64()), pa.array(words, pa.binary())],
+                ["block", "doc_id", "lang", "trusted", "n_words", "words"])
 
-    return docs.mapInArrow(encode, "block long, doc_id long, lang string, words binary")
+    return docs.select("doc_id", "text", "lang", "trusted").mapInArrow(
+        encode, "block long, doc_id long, lang string, trusted boolean, n_words long, words binary")
 
 
-def _pairs(column: pd.Series) -> tuple[np.ndarray, np.ndarray]:
-    """The word pairs of all texts, as context << 16 | word, and each text's number of words."""
-    size = column.map(len).to_numpy(np.int64) // 2
-    word = np.frombuffer(b"".join(column), "<u2").astype(np.int64)
+def _words(docs: pd.DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """The words of all texts, and the word before each."""
+    size = docs["n_words"].to_numpy(np.int64)
+    word = np.frombuffer(b"".join(docs["words"]), np.int64)
     before = np.append(_EDGE, word[:-1])[: len(word)]
-    start = np.cumsum(size) - size
-    before[start[size > 0]] = _EDGE
-    return before << 16 | word, size
+    before[(np.cumsum(size) - size)[size > 0]] = _EDGE
+    return word, before
 
 
-def _distinct_pairs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def _pair(before: np.ndarray, word: np.ndarray) -> np.ndarray:
+    """One key for two words; ``PairModel`` computes the same in SQL."""
+    before = before.view(np.uint64)
+    return (before << np.uint64(1) | before >> np.uint64(63)).view(np.int64) ^ word
+
+
+def _trained_pairs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
-        for block, group in batch.groupby("block"):
-            pairs, n = np.unique(_pairs(group["words"])[0], return_counts=True)
-            yield pd.DataFrame({"block": block, "pair": pairs, "n": n})
+        word, before = _words(batch)
+        word, before = word[word != _AGAIN], before[word != _AGAIN]
+        _, first, n = np.unique(_pair(before, word), return_index=True, return_counts=True)
+        yield pd.DataFrame({"context": before[first], "word": word[first], "n": n})
 
 
-def _discounts(counts: DataFrame) -> tuple[float, float, float]:
+def _discounts(counts: DataFrame, n: str) -> tuple[float, float, float]:
     """The modified Kneser-Ney discounts for counts of one, two, and three or more."""
-    n1, n2, n3, n4 = (float(x or 0) for x in counts.agg(*(F.sum((F.col("n") == i).cast("long")) for i in range(1, 5))).first())
+    n1, n2, n3, n4 = (float(x or 0) for x in counts.agg(*(F.sum((F.col(n) == i).cast("long")) for i in range(1, 5))).first())
     if not (n1 and n2 and n3):
         return 0.5, 0.75, 0.9  # too little text to estimate them
     y = n1 / (n1 + 2 * n2)
@@ -98,62 +86,112 @@ def _discounts(counts: DataFrame) -> tuple[float, float, float]:
 
 
 def _discount(n: str, by: tuple[float, float, float]):
-    return F.when(F.col(n) == 1, by[0]).when(F.col(n) == 2, by[1]).otherwise(by[2])
+    return F.when(F.col(n) == 0, 0.0).when(F.col(n) == 1, by[0]).when(F.col(n) == 2, by[1]).otherwise(by[2])
+
+
+def _cut(n: np.ndarray, by: tuple[float, float, float]) -> np.ndarray:
+    return np.array([0.0, *by])[np.clip(n, 0, 3).astype(np.int64)]
+
+
+def _group_sums(docs: np.ndarray, keys: np.ndarray, values: np.ndarray) -> np.ndarray:
+    """For each row, the sum of ``values`` over the rows of its document and key."""
+    _, group = np.unique(mix(docs.astype(np.uint64)) ^ keys.view(np.uint64), return_inverse=True)
+    return np.bincount(group, values)[group] if len(group) else values
 
 
 class PairModel:
     """Interpolated modified Kneser-Ney probabilities of word pairs.
 
-    ``pairs`` (``pair``, ``seen``: the discounted share of the pair in its
-    context) is a table that is joined to; what belongs to one entry of the
-    vocabulary is an array: ``word``, the probability by the number of distinct
-    contexts, and ``free``, the share that a context leaves to it.
+    Every word and pair of the trusted text has a row in the table ``facts``:
+    ``key``, ``n`` (how often the pair, or the word as a context, occurs), and for
+    words also ``cut`` (what discounts take from its pairs) and ``spread`` (the
+    number of distinct words before it). Only totals are kept outside tables.
     """
 
-    def __init__(self, counts: DataFrame, entries: int, rare_words: int):
-        context, word = F.shiftright("pair", 16).alias("context"), F.col("pair").bitwiseAND(0xFFFF).alias("word")
-        counts = stored(counts.select("pair", "n", context, word), "pairs")
-        by = _discounts(counts)
-        contexts = stored(counts.groupBy("context").agg(
-            F.sum("n").alias("total"), F.sum(_discount("n", by)).alias("cut")), "contexts")
-        self.pairs = stored(counts.join(contexts, "context").select(
-            "pair", ((F.col("n") - _discount("n", by)) / F.col("total")).alias("seen")), "pair-shares")
-        self.free = np.ones(entries)
-        for row in contexts.collect():  # as many rows as the vocabulary at most
-            self.free[row.context] = row.cut / row.total
-        spread = counts.groupBy("word").agg(F.count("*").alias("n"))
-        by, rows = _discounts(spread), spread.collect()
-        n = np.zeros(entries)
-        n[[row.word for row in rows]] = [row.n for row in rows]
-        cut = np.select([n == 0, n == 1, n == 2], [0, by[0], by[1]], by[2])
-        self.word = (n - cut + cut.sum() / entries) / n.sum() if n.sum() else np.full(entries, 1 / entries)
-        self.rare_words = rare_words
+    def __init__(self, trusted: DataFrame):
+        pairs = stored(trusted.select("n_words", "words").mapInPandas(_trained_pairs, "context long, word long, n long")
+                       .groupBy("context", "word").agg(F.sum("n").alias("n")), "pairs")
+        self.by = _discounts(pairs, "n")
+        words = stored(pairs.withColumn("cut", _discount("n", self.by))
+                       .selectExpr("stack(2, context, n, cut, 0L, word, 0L, 0D, 1L) AS (key, n, cut, spread)")
+                       .groupBy("key").agg(*(F.sum(x).alias(x) for x in ("n", "cut", "spread"))), "words")
+        self.spread_by = _discounts(words, "spread")
+        distinct, spread, cut = words.agg(F.count("*"), F.sum("spread"), F.sum(_discount("spread", self.spread_by))).first()
+        self.spread = spread or 1
+        self.unseen = (cut / spread if spread else 1.0) / (distinct + 1)  # what any word gets, also one never seen
+        key = F.shiftleft("context", 1).bitwiseOR(F.shiftrightunsigned("context", 63)).bitwiseXOR(F.col("word"))
+        self.facts = words.unionByName(pairs.select(key.alias("key"), "n", F.lit(0.0).alias("cut"), F.lit(0).cast("long").alias("spread")))
 
     def perplexity(self, docs: DataFrame) -> DataFrame:
         """Log-perplexity per word of encoded documents; null for those without words.
 
-        Each block asks for the distinct pairs that it has. The questions meet
-        the pair table in a join dealt out by pair, and the answers return to
-        the block. A rare word also costs its choice among all rare words.
+        Each block asks for the distinct words and pairs that it has. Questions and
+        facts meet in shards of the keys, and the answers return to the block. A
+        trusted document is judged as if all others had trained the model: its own
+        words are taken off the counts first.
         """
-        word, free, rare = self.word, self.free, np.log(self.rare_words)
-        asked = docs.select("block", "words").mapInPandas(_distinct_pairs, "block long, pair long, n long")
-        answers = asked.select("block", "pair").join(self.pairs, "pair")
-
-        def score(group: pd.DataFrame, known: pd.DataFrame) -> pd.DataFrame:
-            pairs, size = _pairs(group["words"])
-            known = known.sort_values("pair")
-            names, seen = np.append(known["pair"].to_numpy(np.int64), -1), np.append(known["seen"].to_numpy(float), 0.0)
-            at = np.searchsorted(names[:-1], pairs)
-            chance = np.where(names[at] == pairs, seen[at], 0.0) + free[pairs >> 16] * word[pairs & 0xFFFF]
-            cost = np.append(0.0, np.cumsum(rare * (pairs & 0xFFFF == _RARE) - np.log(chance)))
-            end = np.cumsum(size)
+        by, spread_by, spread, unseen = self.by, self.spread_by, self.spread, self.unseen
+        shift = 64 - max(SHARD_BITS, ((docs.agg(F.sum("n_words")).first()[0] or 0) // SHARD_WORDS).bit_length())
+
+        def ask(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+            for batch in batches:
+                for block, group in batch.groupby("block"):
+                    word, before = _words(group)
+                    keys = np.unique(np.concatenate([word, before, _pair(before, word)]))
+                    shards, first = np.unique(keys >> shift, return_index=True)
+                    yield pd.DataFrame({"shard": shards, "block": block, "keys": [
+                        keys[a:b].tobytes() for a, b in zip(first, [*first[1:], len(keys)], strict=True)]})
+
+        def answer(asked: pd.DataFrame, facts: pd.DataFrame) -> pd.DataFrame:
+            facts = facts.sort_values("key")
+            known, values = facts["key"].to_numpy(np.int64), facts[["n", "cut", "spread"]].to_numpy(np.float32)
+            rows = []
+            for block, keys in zip(asked["block"], asked["keys"], strict=True) if len(known) else ():
+                keys = np.frombuffer(keys, np.int64)
+                at = np.minimum(np.searchsorted(known, keys), len(known) - 1)
+                hit = known[at] == keys
+                rows.append((block, keys[hit].tobytes(), values[at[hit]].tobytes()))
+            return pd.DataFrame(rows, columns=["block", "keys", "facts"])
+
+        def score(group: pd.DataFrame, answers: pd.DataFrame) -> pd.DataFrame:
+            known = np.append(np.frombuffer(b"".join(answers["keys"]), np.int64), np.iinfo(np.int64).max)
+            facts = np.append(np.frombuffer(b"".join(answers["facts"]), np.float32), np.zeros(3, np.float32)).reshape(-1, 3)
+            order = np.argsort(known, kind="stable")
+            known, facts = known[order], facts[order]
+
+            def fact(keys: np.ndarray, column: int) -> np.ndarray:
+                at = np.searchsorted(known, keys)
+                return np.where(known[at] == keys, facts[at, column], 0.0)
+
+            word, before = _words(group)
+            size = group["n_words"].to_numpy(np.int64)
+            n, total, cut, before_it = fact(_pair(before, word), 0), fact(before, 0), fact(before, 1), fact(word, 2)
+            own = np.flatnonzero(np.repeat(group["trusted"].to_numpy(bool), size) & (word != _AGAIN))
+            doc, w, b = np.repeat(np.arange(len(size)), size)[own], word[own], before[own]
+            times = _group_sums(doc, _pair(b, w), np.ones(len(own)))
+            left = n[own] - times
+            total[own] -= _group_sums(doc, b, np.ones(len(own)))
+            cut[own] -= _group_sums(doc, b, (_cut(n[own], by) - _cut(left, by)) / times)
+            before_it[own] -= np.rint(_group_sums(doc, w, (left <= 0) / times))
+            n[own] = left
+
+            some = total > 0.5
+            total = np.where(some, total, 1.0)
+            seen = np.where(some, np.maximum(n - _cut(n, by), 0) / total, 0.0)
+            free = np.where(some, np.clip(cut / total, 1e-9, 1), 1.0)
+            chance = seen + free * (np.maximum(before_it - _cut(before_it, spread_by), 0) / spread + unseen)
+            cost, end = np.append(0.0, np.cumsum(-np.log(chance))), np.cumsum(size)
             with np.errstate(invalid="ignore", divide="ignore"):
                 mean = (cost[end] - cost[end - size]) / size
-            return pd.DataFrame({"doc_id": group["doc_id"], "lang": group["lang"], "n_words": size, "log_perplexity": mean})
+            return pd.DataFrame({"doc_id": group["doc_id"], "lang": group["lang"], "trusted": group["trusted"],
+                                 "n_words": size, "log_perplexity": mean})
 
+        asked = docs.select("block", "n_words", "words").mapInPandas(ask, "shard long, block long, keys binary")
+        facts = self.facts.withColumn("shard", F.shiftright("key", shift))
+        answers = asked.groupBy("shard").cogroup(facts.groupBy("shard")).applyInPandas(
+            answer, "block long, keys binary, facts binary")
         scored = docs.groupBy("block").cogroup(answers.groupBy("block")).applyInPandas(
-            score, "doc_id long, lang string, n_words long, log_perplexity double")
+            score, "doc_id long, lang string, trusted boolean, n_words long, log_perplexity double")
         return scored.withColumn("log_perplexity", F.when(F.col("n_words") > 0, F.col("log_perplexity")))
 
 
@@ -161,22 +199,19 @@ def quality(docs: DataFrame, trusted_ids: DataFrame, quantile: float = QUANTILE,
     """Judge documents by their perplexity under a model of the trusted ones.
 
     ``docs`` has ``doc_id``, ``text`` and ``lang``; ``trusted_ids`` has the
-    ``doc_id`` of trusted documents. All of their text trains the model. The
-    limit of a language is a quantile of its trusted documents' perplexity, with
-    some slack, and more of it for short texts. A word right after itself counts
-    as a rare one. A language without trusted documents, or null, takes the highest
+    ``doc_id`` of trusted documents. All of their text trains the model, and
+    each of them is judged by the text of the others. The limit of a language is
+    a quantile of its trusted documents' perplexity, with some slack, and more of
+    it for short texts. A word right after itself counts as one never seen. A language without trusted documents, or null, takes the highest
     limit. Returns ``doc_id``, ``lang``, ``n_words``, ``perplexity`` (per word),
     ``most`` (the limit) and ``accepted``. Null, empty and blank texts have no
     perplexity and are rejected. Without trusted text, all others are accepted.
     """
-    docs = texts(docs, F.col("lang").cast("string").alias("lang"))
-    trusted_ids = stored(trusted_ids.select("doc_id").distinct(), "trusted")
-    words, rare_words = vocabulary(docs.join(if_small(trusted_ids), "doc_id", "left_semi"))
-    table = stored(encoded(docs, words), "encoded")
-    counts = (table.join(if_small(trusted_ids), "doc_id", "left_semi").select("block", "words")
-              .mapInPandas(_distinct_pairs, "block long, pair long, n long").groupBy("pair").agg(F.sum("n").alias("n")))
-    scored = stored(PairModel(counts, len(words) + 2, rare_words).perplexity(table), "perplexity")
-    limits = stored(scored.join(if_small(trusted_ids), "doc_id", "left_semi").where("log_perplexity IS NOT NULL")
+    trusted_ids = stored(trusted_ids.select("doc_id").distinct().withColumn("trusted", F.lit(True)), "trusted")
+    docs = texts(docs, F.col("lang").cast("string").alias("lang")).join(if_small(trusted_ids), "doc_id", "left")
+    table = stored(encoded(docs.withColumn("trusted", F.coalesce("trusted", F.lit(False)))), "encoded")
+    scored = stored(PairModel(table.where("trusted")).perplexity(table), "perplexity")
+    limits = stored(scored.where("trusted AND log_perplexity IS NOT NULL")
                     .groupBy("lang").agg((F.percentile_approx("log_perplexity", quantile, 10_000)
                                           + float(np.log(slack))).alias("limit"),
                                          F.percentile_approx("log_perplexity", 0.5, 10_000).alias("usual")), "limits")

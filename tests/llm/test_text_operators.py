@@ -213,3 +213,16 @@ def test_quality_keeps_sentences_and_drops_noise(spark):
     assert kept == {*range(200), 303}
     assert accepted_documents(table, trusted).columns == table.columns
     assert quality(table.limit(0), trusted.limit(0)).count() == 0
+
+
+def test_quality_knows_the_words_of_a_language_with_a_small_share(spark):
+    """The texts are invented: two vocabularies, and noise made for the test."""
+    draw = random.Random(5)
+    large, small = [["".join(draw.choices(letters, k=6)) for _ in range(n)] for letters, n in (("abcdef", 50), ("mnopqr", 300))]
+    text = lambda words, n: " ".join(draw.choices(words, k=n))
+    noise = lambda: " ".join("".join(draw.choices("XYZ#!", k=7)) for _ in range(60))
+    rows = [(i, text(large, 1000), "en") for i in range(150)] + [(i, text(small, 60), "es") for i in range(200, 240)]
+    rows += [(i, noise(), "es") for i in range(300, 320)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    found = quality(table, table.where("doc_id < 230").select("doc_id")).where("lang = 'es'").collect()
+    assert max(row.perplexity for row in found if row.doc_id < 300) < min(row.perplexity for row in found if row.doc_id >= 300)
