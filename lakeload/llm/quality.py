@@ -16,10 +16,8 @@ from lakeload.llm.tables import if_small, stored, texts
 
 #: Words of a block of documents that is scored at a time.
 BLOCK_WORDS = 500_000
-#: Documents of a language are kept up to this quantile of its trusted documents' perplexity ...
+#: Documents of a language are kept up to this quantile of its trusted documents' perplexity.
 QUANTILE = 0.99
-#: ... times this factor, which spares clean documents that the trusted ones don't cover.
-SLACK = 1.5
 #: Short texts vary more. They are judged as if so many words of the usual perplexity followed.
 USUAL_WORDS = 20
 #: Words of a shard of the model that are looked up in one task, and the fewest bits that name a shard.
@@ -195,14 +193,13 @@ class PairModel:
         return scored.withColumn("log_perplexity", F.when(F.col("n_words") > 0, F.col("log_perplexity")))
 
 
-def quality(docs: DataFrame, trusted_ids: DataFrame, quantile: float = QUANTILE, slack: float = SLACK) -> DataFrame:
+def quality(docs: DataFrame, trusted_ids: DataFrame, quantile: float = QUANTILE) -> DataFrame:
     """Judge documents by their perplexity under a model of the trusted ones.
 
     ``docs`` has ``doc_id``, ``text`` and ``lang``; ``trusted_ids`` has the
     ``doc_id`` of trusted documents. All of their text trains the model, and
     each of them is judged by the text of the others. The limit of a language is
-    a quantile of its trusted documents' perplexity, with some slack, and more of
-    it for short texts. A word right after itself counts as one never seen. A language without trusted documents, or null, takes the highest
+    a quantile of its trusted documents' perplexity, and higher for short texts. A word right after itself counts as one never seen. A language without trusted documents, or null, takes the highest
     limit. Returns ``doc_id``, ``lang``, ``n_words``, ``perplexity`` (per word),
     ``most`` (the limit) and ``accepted``. Null, empty and blank texts have no
     perplexity and are rejected. Without trusted text, all others are accepted.
@@ -212,9 +209,11 @@ def quality(docs: DataFrame, trusted_ids: DataFrame, quantile: float = QUANTILE,
     table = stored(encoded(docs.withColumn("trusted", F.coalesce("trusted", F.lit(False)))), "encoded")
     scored = stored(PairModel(table.where("trusted")).perplexity(table), "perplexity")
     limits = stored(scored.where("trusted AND log_perplexity IS NOT NULL")
-                    .groupBy("lang").agg((F.percentile_approx("log_perplexity", quantile, 10_000)
-                                          + float(np.log(slack))).alias("limit"),
-                                         F.percentile_approx("log_perplexity", 0.5, 10_000).alias("usual")), "limits")
+                    .groupBy("lang").agg(F.percentile_approx("log_perplexity", quantile, 10_000).alias("limit"),
+                                         F.percentile_approx("log_perplexity", 0.5, 10_000).alias("usual"),
+                                         F.count("*").alias("n"))
+                    # the quantile of few documents is uncertain; the margin for that vanishes as they become many
+                    .selectExpr("lang", "limit + 2 * (limit - usual) / sqrt(n) AS limit", "usual"), "limits")
     highest, usual = limits.agg(F.max("limit"), F.max("usual")).first()
     limit = F.coalesce("limit", F.lit(float("inf") if highest is None else highest))
     most = limit + (limit - F.coalesce("usual", F.lit(usual or 0.0))) * USUAL_WORDS / F.col("n_words")

@@ -225,4 +225,5 @@ def test_quality_knows_the_words_of_a_language_with_a_small_share(spark):
     rows += [(i, noise(), "es") for i in range(300, 320)]
     table = spark.createDataFrame(rows, "doc_id long, text string, lang string")
     found = quality(table, table.where("doc_id < 230").select("doc_id")).where("lang = 'es'").collect()
+    assert not any(row.accepted for row in found if row.doc_id >= 300)
     assert max(row.perplexity for row in found if row.doc_id < 300) < min(row.perplexity for row in found if row.doc_id >= 300)
