@@ -28,7 +28,10 @@ def frequencies(column: pa.Array) -> Iterator[np.ndarray]:
     for first in range(0, len(column), _TEXTS_AT_A_TIME):
         for start, end, data, offsets in runs(column.slice(first, _TEXTS_AT_A_TIME)):
             data = np.concatenate([data, np.full(2, 32, np.uint8)]).astype(np.uint32)
-            grams = data[:-2] | data[1:-1] << np.uint32(8) | data[2:] << np.uint32(16)
+            data, second, third = data[:-2], data[1:-1].copy(), data[2:].copy()
+            last = offsets[1:][np.diff(offsets) > 0] - 1
+            second[last] = third[last] = third[last - 1] = 32  # blanks follow a text, not the next one
+            grams = data | second << np.uint32(8) | third << np.uint32(16)
             grams = (grams * np.uint32(0x9E3779B1)) >> np.uint32(32 - FEATURES.bit_length() + 1)
             row = np.repeat(np.arange(end - start, dtype=np.int64) * FEATURES, np.diff(offsets))
             yield np.bincount(row + grams, minlength=(end - start) * FEATURES).reshape(end - start, FEATURES)

@@ -12,16 +12,17 @@ from zlib import crc32
 
 import duckdb
 import numpy as np
+import pyarrow as pa
 import pytest
 import sentencepiece
 from tokenizers import Tokenizer
 
 from lakeload.llm.boilerplate_lines import without_boilerplate
 from lakeload.llm.exact_copies import EXACT_COPIES_SQL, exact_copies, without_exact_copies
-from lakeload.llm.language_id import fit_languages
+from lakeload.llm.language_id import fit_languages, frequencies
 from lakeload.llm.near_copies import near_copies, without_near_copies
 from lakeload.llm.packing import packed
-from lakeload.llm.quality import accepted_documents, quality
+from lakeload.llm.quality import accepted_documents, encoded, quality
 from lakeload.llm.repeated_passages import without_repeats
 from lakeload.llm.source_mix import mixed, repeats
 from lakeload.llm.token_counts import token_counts
@@ -199,6 +200,17 @@ def test_language_of_held_out_texts(spark):
     assert all(got[i].nearest is None and got[i].score == 0 and not got[i].accepted for i in (900, 901, 902))
 
 
+def test_texts_do_not_depend_on_their_neighbours(spark):
+    made = ["a", "", "bc", "c", "def", None, "é", "gh ij"]
+    together = np.concatenate(list(frequencies(pa.array(made))))
+    alone = np.concatenate([next(frequencies(pa.array([text], pa.string()))) for text in made])
+    assert (together == alone).all()
+    texts = spark.createDataFrame([(1, "a b", "en", True), (2, "b c", "en", True), (3, "b c", "en", True)],
+                                  "doc_id long, text string, lang string, trusted boolean").coalesce(1)
+    words = {row.doc_id: row.words for row in encoded(texts).collect()}
+    assert words[2] == words[3] and words[1][8:] == words[2][:8]
+
+
 def test_quality_keeps_sentences_and_drops_noise(spark):
     """The texts are invented: sentences of common words, and noise made for the test."""
     draw = random.Random(4)
