@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeload.llm.boilerplate_lines import without_boilerplate
@@ -13,6 +13,7 @@ from lakeload.llm.exact_copies import exact_copies
 from lakeload.llm.language_id import fit_languages
 from lakeload.llm.near_copies import near_copies
 from lakeload.llm.packing import packed
+from lakeload.llm.personal_data import personal_data
 from lakeload.llm.quality import quality, trusted_documents
 from lakeload.llm.repeated_passages import without_repeats
 from lakeload.llm.source_mix import repeats
@@ -79,3 +80,20 @@ def documents_without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame
 def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Perplexity of every document under a model of the documents labelled good, and the verdict."""
     return quality(read_table(spark, tables_dir, "documents"), trusted_documents(read_table(spark, tables_dir, "labels")))
+
+
+def document_personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Personal data in every document: counts of the four main kinds, their digest and all spans as text."""
+    main = ("email", "ip", "card", "phone")
+
+    def listed(spans: Column) -> Column:
+        return F.concat_ws(",", F.transform(spans, lambda x: F.concat_ws(":", x["kind"], x["start"], x["end"])))
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter("spans", lambda x: x["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    found = personal_data(read_table(spark, tables_dir, "documents"))
+    return found.select(
+        "doc_id", *map(count, main),
+        F.sha2(listed(F.filter("spans", lambda x: x["kind"].isin(*main))).cast("binary"), 256).alias("base_sha256"),
+        listed(F.col("spans")).alias("spans"))
