@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from lakeload.llm.boilerplate_lines import without_boilerplate
 from lakeload.llm.exact_copies import EXACT_COPIES_SQL as EXACT_COPIES_SQL
 from lakeload.llm.exact_copies import exact_copies
+from lakeload.llm.hard_negatives import hard_negatives
 from lakeload.llm.language_id import fit_languages
 from lakeload.llm.near_copies import near_copies
 from lakeload.llm.packing import packed
@@ -97,3 +98,9 @@ def document_personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
         "doc_id", *map(count, main),
         F.sha2(listed(F.filter("spans", lambda x: x["kind"].isin(*main))).cast("binary"), 256).alias("base_sha256"),
         listed(F.col("spans")).alias("spans"))
+
+
+def embedding_hard_negatives(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hard negatives for every hundredth embedding. Every seventh takes the next label, as wrongly labelled rows would."""
+    label = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    return hard_negatives(read_table(spark, tables_dir, "embeddings").withColumn("label", label), "vec_id % 100 = 0")
