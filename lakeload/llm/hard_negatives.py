@@ -130,9 +130,10 @@ def _best(rows: pd.DataFrame, queries: pd.DataFrame, same_label: bool, most: int
 def _first(rows: DataFrame, queries: DataFrame, n_rows: int, same_label: bool, most: int) -> DataFrame:
     """The first ``most`` rows of every query, with their ``rank``: blocks of queries meet parts of the rows."""
     parts, blocks = -(-n_rows // PART_ROWS), max(1, -(-queries.count() // PART_QUERIES))
-    dealt = (rows.withColumn("part", F.pmod(F.xxhash64("vec_id"), F.lit(parts)))
+    # both sides need keys of one type, or equal keys would go to different tasks
+    dealt = (rows.withColumn("part", F.pmod(F.xxhash64("vec_id"), F.lit(parts)).cast("int"))
              .withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))))
-    asked = (queries.withColumn("block", F.pmod(F.xxhash64("vec_id", F.lit(1)), F.lit(blocks)))
+    asked = (queries.withColumn("block", F.pmod(F.xxhash64("vec_id", F.lit(1)), F.lit(blocks)).cast("int"))
              .withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(parts - 1)))))
     found = dealt.groupBy("part", "block").cogroup(asked.groupBy("part", "block")).applyInPandas(
         lambda rows, queries: _best(rows, queries, same_label, most), _FOUND)

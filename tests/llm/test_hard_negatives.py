@@ -44,7 +44,11 @@ def test_equals_all_scores_in_several_parts(spark, rows, monkeypatch):
     monkeypatch.setattr(module, "PART_ROWS", 150)
     monkeypatch.setattr(module, "PART_QUERIES", 40)
     want = [(*row[:4], *(min(s, 2 ** 53) for s in row[4:])) for row in _brute(rows, lambda i: i % 9 == 0)]
-    got = hard_negatives(spark.createDataFrame(rows, SCHEMA), "vec_id % 9 = 0").collect()
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")  # parts meet in tasks of their own
+    try:
+        got = hard_negatives(spark.createDataFrame(rows, SCHEMA), "vec_id % 9 = 0").collect()
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
     assert sorted(map(tuple, got)) == want and len(want) > 500
 
 
