@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeload.llm.boilerplate_lines import without_boilerplate
+from lakeload.llm.collocations import collocations
 from lakeload.llm.exact_copies import EXACT_COPIES_SQL as EXACT_COPIES_SQL
 from lakeload.llm.exact_copies import exact_copies
 from lakeload.llm.hard_negatives import hard_negatives
@@ -104,3 +105,8 @@ def embedding_hard_negatives(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Hard negatives for every hundredth embedding. Every seventh takes the next label, as wrongly labelled rows would."""
     label = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
     return hard_negatives(read_table(spark, tables_dir, "embeddings").withColumn("label", label), "vec_id % 100 = 0")
+
+
+def document_collocations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The first 2000 phrases of two or three words in each language of the documents."""
+    return collocations(read_table(spark, tables_dir, "documents"))
