@@ -18,6 +18,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -26,10 +27,10 @@ from lakeload.llm.tables import stored
 
 #: Bytes of text that are encoded at a time.
 RUN_BYTES = 4 << 20
-#: There are 2**BITS hashed counters, summed in slices of 2**SLICE_BITS. Tasks get one bit of each, 16 MB in all.
-BITS, SLICE_BITS = 27, 20
+#: There are 2**BITS hashed counters, summed in slices of 2**SLICE_BITS. Tasks get one bit of each, 8 MB for each phrase length.
+BITS, SLICE_BITS = 26, 20
 #: Phrases in one trie, at about 40 bytes each.
-TRIE_PHRASES = 1_000_000
+TRIE_PHRASES = 500_000
 
 _SPLIT = np.arange(256, dtype=np.uint8)  # to lower case, with a line feed for all that ends a piece
 _SPLIT[65:91] += 32
@@ -82,7 +83,7 @@ def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
             yield batch.slice(i, 1), codes >> 1, codes & 1 > 0, np.frombuffer(batch.column("keys")[i].as_buffer(), np.uint64)
 
 
-def _possible(code: np.ndarray, opens: np.ndarray, keys: np.ndarray, filters: list[np.ndarray], longest: int) -> Iterator[tuple]:
+def _possible(code: np.ndarray, opens: np.ndarray, keys: np.ndarray, filters: list[Broadcast], longest: int) -> Iterator[tuple]:
     """For each phrase length, where the phrases begin that can be frequent, and their keys."""
     words = phrases = keys[code]
     fits = np.ones(len(code), bool)
@@ -94,24 +95,23 @@ def _possible(code: np.ndarray, opens: np.ndarray, keys: np.ndarray, filters: li
         found = mix(phrases[at])
         if size <= len(filters):
             counter = found >> np.uint64(64 - BITS)
-            kept = filters[size - 1][counter >> np.uint64(3)] >> (counter & np.uint64(7)).astype(np.uint8) & 1 > 0
+            kept = filters[size - 1].value[counter >> np.uint64(3)] >> (counter & np.uint64(7)).astype(np.uint8) & 1 > 0
             fits[at[~kept]] = False
             at, found = at[kept], found[kept]
         yield size, at, found
 
 
-def _filter(blocks: DataFrame, filters: list[np.ndarray], least: int) -> np.ndarray:
+def _filter(blocks: DataFrame, filters: list[Broadcast], least: int) -> Broadcast:
     """One bit for each hashed counter of the next longer phrases: whether it reaches ``least``.
 
     Only phrases are counted whose parts pass the earlier filters. Phrases that
     share a counter can only raise it, so that no frequent phrase is lost.
     """
-    known = blocks.sparkSession.sparkContext.broadcast(filters)
     small = np.min_scalar_type(least)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _, code, opens, keys in _blocks(batches):
-            *_, (_, _, found) = _possible(code, opens, keys, known.value, len(known.value) + 1)
+            *_, (_, _, found) = _possible(code, opens, keys, filters, len(filters) + 1)
             if not len(found):
                 continue
             counter, n = np.unique(found >> np.uint64(64 - BITS), return_counts=True)
@@ -139,26 +139,28 @@ def _filter(blocks: DataFrame, filters: list[np.ndarray], least: int) -> np.ndar
     bits = np.zeros((1 << BITS - SLICE_BITS, 1 << SLICE_BITS - 3), np.uint8)
     for row in sums.collect():
         bits[row["slice"]] = np.frombuffer(row["bits"], np.uint8)
-    return bits.ravel()
+    return blocks.sparkSession.sparkContext.broadcast(bits.ravel())
 
 
 def candidates(blocks: DataFrame, least: int, longest: int) -> DataFrame:
     """All phrases of two to ``longest`` words that may occur ``least`` times, and some that don't."""
-    filters: list[np.ndarray] = []
+    filters: list[Broadcast] = []
     for _ in range(longest):
-        filters.append(_filter(blocks, filters, least))
-    known = blocks.sparkSession.sparkContext.broadcast(filters)
+        filters = [*filters, _filter(blocks, filters, least)]
 
     def spell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row, code, opens, keys in _blocks(batches):
             words = row.column("words").flatten()
-            for size, at, found in _possible(code, opens, keys, known.value, longest):
+            for size, at, found in _possible(code, opens, keys, filters, longest):
                 if size > 1 and len(at):
                     at = at[np.unique(found, return_index=True)[1]]
                     phrases = pc.binary_join_element_wise(*(words.take(pa.array(code[at + i])) for i in range(size)), " ")
                     yield pa.RecordBatch.from_arrays([pa.repeat(row.column("lang")[0], len(at)), phrases], ["lang", "phrase"])
 
-    return blocks.mapInArrow(spell, "lang string, phrase string").distinct()
+    found = stored(blocks.mapInArrow(spell, "lang string, phrase string").distinct(), "candidates")
+    for bits in filters:
+        bits.destroy()
+    return found
 
 
 def _digits(n_symbols: int) -> list[int]:
@@ -258,17 +260,20 @@ def _walk(blocks: DataFrame, arrays: list[bytes], longest: int) -> DataFrame:
         reached = np.flatnonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array(reached), pa.array(total[reached])], ["state", "n"])
 
-    return blocks.select("codes", "keys").mapInArrow(walk, "state long, n long").groupBy("state").agg(F.sum("n").alias("a"))
+    counts = stored(blocks.select("codes", "keys").mapInArrow(walk, "state long, n long")
+                    .groupBy("state").agg(F.sum("n").alias("a")), "states")
+    trie.destroy()
+    return counts
 
 
 def phrase_counts(blocks: DataFrame, least: int, longest: int) -> DataFrame:
     """``lang``, ``phrase`` and count ``a`` of all phrases of two words or more that occur ``least`` times."""
-    found = stored(candidates(blocks, least, longest), "candidates")
+    found = candidates(blocks, least, longest)
     n_tries = -(-found.count() // TRIE_PHRASES)
     tries = stored(found.withColumn("trie", F.pmod(F.xxhash64("lang", "phrase"), F.lit(max(1, n_tries))))
                    .groupBy("trie").applyInPandas(
         _build, "trie long, state long, lang string, phrase string, arrays array<binary>"), "tries")
-    counts = [stored(_walk(blocks, row["arrays"], longest).withColumn("trie", F.lit(trie).cast("long")), "states")
+    counts = [_walk(blocks, row["arrays"], longest).withColumn("trie", F.lit(trie).cast("long"))
               for trie in range(n_tries)
               for row in tries.where(f"trie = {trie} AND state = -1").select("arrays").collect()]
     phrases = tries.where("state >= 0").select("trie", "state", "lang", "phrase")
