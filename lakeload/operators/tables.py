@@ -157,11 +157,15 @@ class VersionedTable:
     def commit_staged(self, path: str, version: int) -> int:
         """Make a staged candidate the table's ``version`` by renaming its
         folder into place (one metadata operation; the data is not copied)."""
+        self.move_staged(path, self.version_path(version))
+        return version
+
+    def move_staged(self, path: str, to: str) -> None:
+        """Rename a staged folder to ``to``, which must not exist yet."""
         fs, src = _fs(self.spark, path)
-        dst = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(self.version_path(version))
+        dst = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(to)
         if fs.exists(dst) or not fs.rename(src, dst):
-            raise RuntimeError(f"could not commit {path} as version {version}")
-        return version
+            raise RuntimeError(f"could not commit {path} as {to}")
 
     def side_table(self, suffix: str) -> "VersionedTable":
         """A table stored next to this one (for example its rejects)."""
