@@ -47,21 +47,6 @@ def list_names(spark: SparkSession, path: str) -> list[str]:
     return sorted(str(s.getPath().getName()) for s in fs.listStatus(jpath))
 
 
-def list_files(spark: SparkSession, root: str) -> list[str]:
-    """URIs of the data files anywhere under ``root`` (file metadata only;
-    names starting with '_' or '.' are markers and skipped)."""
-    fs, jpath = _fs(spark, root)
-    if not fs.exists(jpath):
-        return []
-    out, it = [], fs.listFiles(jpath, True)
-    while it.hasNext():
-        path = it.next().getPath()
-        name = str(path.getName())
-        if not name.startswith(("_", ".")):
-            out.append(str(path.toString()))
-    return sorted(out)
-
-
 def write_text_file(spark: SparkSession, path: str, text: str) -> None:
     """Write a small marker or manifest file through the Hadoop file system."""
     fs, jpath = _fs(spark, path)

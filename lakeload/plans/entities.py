@@ -837,13 +837,12 @@ def run_entity_job(spark: SparkSession, landing: str, postal_csv: str, target_ro
     ``mode`` is 'full' or 'incremental'.
 
     Records are tagged with the URI of their file. An incremental run lists
-    the landing folder, drops the files some target row already names, and
-    reads only the rest. With ``file_in_data`` the records carry
+    the landing folder and opens only files as new as the oldest one that no
+    target row names. With ``file_in_data`` the records carry
     ``source_file`` themselves; then every file is read and the new ones are
     picked by that field.
     """
-    from lakeload.operators.tables import list_files
-    from lakeload.sources.files import ENTITY_SCHEMA, read_csv_text, read_json_landing, with_schema_field
+    from lakeload.sources.files import ENTITY_SCHEMA, landed_files, read_csv_text, read_json_landing, with_schema_field
 
     table = EntityTable(spark, target_root, variant)
     postal = read_csv_text(spark, postal_csv)
@@ -853,11 +852,11 @@ def run_entity_job(spark: SparkSession, landing: str, postal_csv: str, target_ro
         return table.load(mode, records, postal, run_date=run_date)
     if mode == "full":
         return table.load("full", read_json_landing(spark, landing, ENTITY_SCHEMA), postal, run_date=run_date)
-    listing = spark.createDataFrame([(p,) for p in list_files(spark, landing)], "file_path STRING")
+    listing = landed_files(spark, landing)
     named = table.current().select(F.col("source_file").alias("file_path")).distinct()
-    unread = [r.file_path for r in listing.join(named, "file_path", "left_anti").collect()]
-    if not unread:
+    oldest = listing.join(named, "file_path", "left_anti").agg(F.min("arrived_at")).first()[0]
+    if oldest is None:
         return RunReport(run_date, "incremental", 0, None, 0, table.current().count(),
                          table.table.current_version(), False)
-    records = read_json_landing(spark, unread, ENTITY_SCHEMA)
+    records = read_json_landing(spark, landing, ENTITY_SCHEMA, since=oldest)
     return table.load_incremental(records, postal, listing, run_date=run_date)

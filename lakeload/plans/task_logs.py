@@ -21,8 +21,8 @@ from lakeload.functions.text import normalised_label, strip_space
 from lakeload.functions.times import hour_of, is_error_level, iso_utc_time, seconds_between
 from lakeload.operators.audit import observed
 from lakeload.operators.choose import pick_greatest
-from lakeload.operators.incremental import listed_files
-from lakeload.operators.join import BROADCAST_ROW_LIMIT, checked_broadcast
+from lakeload.operators.incremental import listed_files, rows_of_files
+from lakeload.operators.join import checked_broadcast
 from lakeload.operators.tables import LOAD_DATE, VersionedTable, stamp_load
 from lakeload.operators.upsert import upsert_latest
 from lakeload.session import new_run_dir
@@ -94,7 +94,7 @@ FROM task_log_lines
 
 # DuckDB forms of the path rules, shared by the reference SQL below.
 _P = "replace(log_file, '_____', '/')"
-_PATH_IDS_SQL = f"""
+PATH_IDS_SQL = f"""
   CASE WHEN regexp_matches({_P}, '[^/]*/dag_id=') THEN regexp_extract({_P}, '([^/]*)/dag_id=', 1) END AS host_name,
   CASE WHEN regexp_matches({_P}, '(^|/)dag_id=') THEN regexp_extract({_P}, '(^|/)dag_id=([^/]*)', 2) END AS dag_id,
   CASE WHEN regexp_matches({_P}, '(^|/)run_id=') THEN regexp_extract({_P}, '(^|/)run_id=([^/]*)', 2) END AS run_id,
@@ -112,7 +112,7 @@ def task_log_path_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
     return with_ids(files)
 
 
-TASK_LOG_PATH_IDS_SQL = f"SELECT log_file, {_PATH_IDS_SQL} FROM (SELECT DISTINCT log_file FROM task_log_lines)"
+TASK_LOG_PATH_IDS_SQL = f"SELECT log_file, {PATH_IDS_SQL} FROM (SELECT DISTINCT log_file FROM task_log_lines)"
 
 
 def task_log_rejects_frame(lines: DataFrame) -> DataFrame:
@@ -138,7 +138,7 @@ TASK_LOG_REJECTS_SQL = f"""
 SELECT log_file, dag_id, run_id, task_id, timestamp, level, event,
   CASE WHEN dag_id IS NULL THEN 'no_dag' WHEN run_id IS NULL THEN 'no_run'
        WHEN task_id IS NULL THEN 'no_task' ELSE 'no_timestamp' END AS reason
-FROM (SELECT *, {_PATH_IDS_SQL} FROM task_log_lines)
+FROM (SELECT *, {PATH_IDS_SQL} FROM task_log_lines)
 WHERE dag_id IS NULL OR run_id IS NULL OR task_id IS NULL
    OR coalesce(trim(timestamp, ' \t\n\r'), '') = ''
 """
@@ -169,7 +169,7 @@ def task_log_duplicate_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
 TASK_LOG_DUPLICATE_KEYS_SQL = f"""
 SELECT dag_id, run_id, task_id, timestamp, sum(k)::BIGINT AS n, count(*) AS n_distinct
 FROM (SELECT dag_id, run_id, task_id, timestamp, count(*) AS k
-      FROM (SELECT *, {_PATH_IDS_SQL} FROM task_log_lines)
+      FROM (SELECT *, {PATH_IDS_SQL} FROM task_log_lines)
       GROUP BY dag_id, run_id, task_id, timestamp, chan, detail, error_detail, event, level,
                logger, ti, log_file)
 GROUP BY ALL HAVING sum(k) >= 2
@@ -192,7 +192,7 @@ def host_hourly_load(spark: SparkSession, tables_dir: str) -> DataFrame:
 HOST_HOURLY_LOAD_SQL = f"""
 SELECT host_name, date_trunc('hour', ts) AS hour, count(*) AS n_lines,
        count(*) FILTER (WHERE {_ERR_SQL}) AS n_errors
-FROM (SELECT *, {_PATH_IDS_SQL}, {_TS_SQL} AS ts FROM task_log_lines) WHERE ts IS NOT NULL
+FROM (SELECT *, {PATH_IDS_SQL}, {_TS_SQL} AS ts FROM task_log_lines) WHERE ts IS NOT NULL
 GROUP BY ALL
 """
 
@@ -239,7 +239,7 @@ def log_phrase_counts(spark: SparkSession, tables_dir: str, phrase: str = PHRASE
 
 LOG_PHRASE_COUNTS_SQL = f"""
 SELECT dag_id, count(*) AS n_lines, count(DISTINCT log_file) AS n_files
-FROM (SELECT *, {_PATH_IDS_SQL} FROM task_log_lines)
+FROM (SELECT *, {PATH_IDS_SQL} FROM task_log_lines)
 WHERE coalesce(contains(lower(event), 'exception'), false)
    OR coalesce(contains(lower(error_detail), 'exception'), false)
 GROUP BY ALL
@@ -276,7 +276,7 @@ f AS (SELECT log_file, min(ts) AS first_ts, max(ts) AS last_ts, count(*) AS n_li
                AS final_state
       FROM l GROUP BY log_file)
 SELECT log_file, dag_id, run_id, task_id, attempt, first_ts, last_ts, n_lines, n_errors, final_state
-FROM (SELECT *, {_PATH_IDS_SQL} FROM f)
+FROM (SELECT *, {PATH_IDS_SQL} FROM f)
 """
 
 
@@ -303,7 +303,7 @@ SELECT dag_id, run_id, min(ts) AS start_ts, max(ts) AS end_ts,
        (epoch_us(max(ts)) - epoch_us(min(ts))) / 1e6 AS duration_s,
        count(DISTINCT task_id) AS n_tasks, count(DISTINCT log_file) AS n_files,
        bool_or({_ERR_SQL}) AS has_errors
-FROM (SELECT *, {_PATH_IDS_SQL}, {_TS_SQL} AS ts FROM task_log_lines)
+FROM (SELECT *, {PATH_IDS_SQL}, {_TS_SQL} AS ts FROM task_log_lines)
 GROUP BY ALL
 """
 
@@ -351,7 +351,7 @@ TASK_RETRY_COUNTS_SQL = f"""
 SELECT dag_id, task_id, count(run_id) AS n_runs, sum(n)::BIGINT AS n_attempt_files,
        count(*) FILTER (WHERE run_id IS NOT NULL AND n >= 2) AS n_retried_runs, max(m) AS max_attempt
 FROM (SELECT dag_id, task_id, run_id, count(*) AS n, max(attempt) AS m
-      FROM (SELECT log_file, {_PATH_IDS_SQL} FROM (SELECT DISTINCT log_file FROM task_log_lines))
+      FROM (SELECT log_file, {PATH_IDS_SQL} FROM (SELECT DISTINCT log_file FROM task_log_lines))
       GROUP BY ALL)
 GROUP BY ALL
 """
@@ -377,7 +377,7 @@ def task_failure_reasons(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 TASK_FAILURE_REASONS_SQL = f"""
 SELECT dag_id, exc_type, count(*) AS n_lines, count(DISTINCT log_file) AS n_files
-FROM (SELECT log_file, {_PATH_IDS_SQL},
+FROM (SELECT log_file, {PATH_IDS_SQL},
         CASE WHEN json_type(TRY_CAST(error_detail AS JSON)) = 'ARRAY'
               AND json_type(TRY_CAST(error_detail AS JSON), '$[0]') = 'OBJECT'
               AND json_type(TRY_CAST(error_detail AS JSON), '$[0].exc_type') = 'VARCHAR'
@@ -447,27 +447,25 @@ class TaskLogTable:
         self.table.publish()
         return LogRunReport(run_date, "full", input_lines, pending, pending, version, True)
 
-    def load_incremental(self, lines: DataFrame, listing: DataFrame, run_date=None,
-                         listing_small: bool = True) -> LogRunReport:
+    def load_incremental(self, lines: DataFrame, listing: DataFrame, run_date=None) -> LogRunReport:
         """Upsert the lines of listed files that no target row names."""
         target = self.current(with_meta=True)
         named = target.select(F.col("source_file").alias("file_path")).distinct()
         fresh = listing.select("file_path").distinct().join(named, "file_path", "left_anti")
-        fresh = fresh.withColumnRenamed("file_path", "log_file")
-        if listing_small:
-            fresh = F.broadcast(fresh)
-        new_lines = lines.join(fresh, "log_file", "left_semi")
+        new_lines, seen = observed(rows_of_files(lines, fresh, "log_file"), f"log-input-{uuid.uuid4().hex[:8]}",
+                                   n=F.count(F.lit(1)))
         found = collapse_keys(table_rows(new_lines))
         rest = [c for c in TABLE_COLUMNS if c not in KEY]
         held = target.select(F.struct(*KEY).alias("_key"), F.struct(*rest).alias("_held"))
         better = found.join(held, F.struct(*[found[c] for c in KEY]).eqNullSafe(held["_key"]), "left").where(
             F.col("_held").isNull() | (F.struct(*[found[c] for c in rest]) > F.col("_held"))).select(found.columns)
         staged, pending = self.table.stage(better, f"run-{run_date}")
+        input_lines = int(seen.get["n"])
         if pending == 0:
-            return LogRunReport(run_date, "incremental", 0, 0, target.count(),
+            return LogRunReport(run_date, "incremental", input_lines, 0, target.count(),
                                 self.table.current_version(), False)
         version, rows = self._write(staged, target, pending, run_date)
-        return LogRunReport(run_date, "incremental", 0, pending, rows, version, True)
+        return LogRunReport(run_date, "incremental", input_lines, pending, rows, version, True)
 
 
 def ingest_task_logs_full(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -479,7 +477,7 @@ def ingest_task_logs_full(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 INGEST_TASK_LOGS_FULL_KEYS_SQL = f"""
 SELECT DISTINCT dag_id, run_id, task_id, timestamp
-FROM (SELECT *, {_PATH_IDS_SQL} FROM task_log_lines)
+FROM (SELECT *, {PATH_IDS_SQL} FROM task_log_lines)
 """
 
 
@@ -490,9 +488,7 @@ def replay_daily_log_runs(spark: SparkSession, tables_dir: str):
     table = TaskLogTable(spark, new_run_dir(spark, "task-logs"))
     days = sorted(r.d for r in landing.where(F.col("feed") == LOG_FEED)
                   .select(F.to_date("arrived_at").alias("d")).distinct().collect())
-    small = landing.where(F.col("feed") == LOG_FEED).limit(BROADCAST_ROW_LIMIT + 1).count() \
-        <= BROADCAST_ROW_LIMIT
-    reports = [table.load_incremental(lines, listed_files(landing, LOG_FEED, through_day=d), d, small)
+    reports = [table.load_incremental(lines, listed_files(landing, LOG_FEED, through_day=d), d)
                for d in days]
     return table, reports
 
@@ -505,7 +501,7 @@ def ingest_task_logs_incremental(spark: SparkSession, tables_dir: str) -> DataFr
 
 INGEST_TASK_LOGS_INCREMENTAL_KEYS_SQL = f"""
 SELECT DISTINCT dag_id, run_id, task_id, timestamp
-FROM (SELECT t.*, {_PATH_IDS_SQL} FROM task_log_lines t
+FROM (SELECT t.*, {PATH_IDS_SQL} FROM task_log_lines t
       JOIN landing_files l ON l.file_path = t.log_file AND l.feed = 'task_logs')
 """
 
@@ -526,16 +522,26 @@ def run_task_log_job(spark: SparkSession, landing: str, target_root: str, mode:
     """One run of the task-log load over a landing folder of JSON log lines
     (declared schema, so absent nested fields read as null; each line tagged
     with its file URI unless the lines carry ``log_file``)."""
-    from lakeload.sources.files import TASK_LOG_SCHEMA, read_json_landing, with_schema_field
+    from lakeload.sources.files import TASK_LOG_SCHEMA, landed_files, read_json_landing, with_schema_field
 
-    schema = with_schema_field(TASK_LOG_SCHEMA, "log_file") if file_in_data else TASK_LOG_SCHEMA
-    lines = read_json_landing(spark, landing, schema, file_col="log_file", lineage=not file_in_data)
     table = TaskLogTable(spark, target_root)
+    schema = with_schema_field(TASK_LOG_SCHEMA, "log_file") if file_in_data else TASK_LOG_SCHEMA
+
+    def read(since=None) -> DataFrame:
+        return read_json_landing(spark, landing, schema, file_col="log_file", lineage=not file_in_data, since=since)
+
     if mode == "full":
-        return table.load_full(lines, run_date)
+        return table.load_full(read(), run_date)
     if mode == "incremental":
-        listing = lines.select(F.col("log_file").alias("file_path")).distinct()
-        return table.load_incremental(lines, listing, run_date)
+        if file_in_data:
+            lines = read()
+            return table.load_incremental(lines, lines.select(F.col("log_file").alias("file_path")).distinct(), run_date)
+        listing = landed_files(spark, landing)
+        named = table.current().select(F.col("source_file").alias("file_path")).distinct()
+        oldest = listing.join(named, "file_path", "left_anti").agg(F.min("arrived_at")).first()[0]
+        if oldest is None:
+            return LogRunReport(run_date, "incremental", 0, 0, table.current().count(), table.table.current_version(), False)
+        return table.load_incremental(read(oldest), listing, run_date)
     raise ValueError("mode is 'full' or 'incremental'")
 
 

@@ -74,24 +74,39 @@ def with_schema_field(schema: T.StructType, name: str) -> T.StructType:
 
 
 def read_json_landing(spark: SparkSession, path: str | list[str], schema: T.StructType,
-                      file_col: str = "source_file", lineage: bool = True) -> DataFrame:
+                      file_col: str = "source_file", lineage: bool = True, since=None) -> DataFrame:
     """JSON lines anywhere under ``path`` (host sub-folders included) with a
     declared schema.
 
     With ``lineage`` each row gets ``file_col`` = the URI of its file. Without
     it the rows must carry ``file_col`` themselves (declare it in ``schema``).
     Folder names such as ``dag_id=...`` are not read as partition columns.
+    Files last modified before ``since`` are left out when the scan is planned,
+    so they are never opened.
     """
     reader = (spark.read.schema(schema)
               .option("timestampNTZFormat", TIMESTAMP_NTZ_FORMS)
               .option("recursiveFileLookup", "true")
               .option("mode", "PERMISSIVE"))
     df = reader.json(path)
+    if since is not None:
+        df = df.where(F.col("_metadata.file_modification_time") >= F.lit(since).cast("timestamp"))
     if lineage:
         df = df.withColumn(file_col, file_uri())
     return df
 
 
+def landed_files(spark: SparkSession, root: str) -> DataFrame:
+    """The files anywhere under ``root``: ``file_path``, ``arrived_at`` (last modified) and ``size_bytes``.
+
+    Spark lists large folders on the executors. The files aren't opened, and
+    their names aren't read as patterns.
+    """
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(root)
+    return files.select(F.col("path").alias("file_path"), F.col("modificationTime").cast("timestamp_ntz").alias("arrived_at"),
+                        F.col("length").alias("size_bytes"))
+
+
 def write_json_landing(df: DataFrame, path: str) -> None:
     """Write rows as JSON lines the landing readers read back exactly."""
     (df.write.mode("errorifexists")
