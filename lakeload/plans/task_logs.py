@@ -101,7 +101,7 @@ PATH_IDS_SQL = f"""
   CASE WHEN regexp_matches({_P}, '(^|/)task_id=') THEN regexp_extract({_P}, '(^|/)task_id=([^/]*)', 2) END AS task_id,
   TRY_CAST(CASE WHEN regexp_matches({_P}, '(^|/)attempt=[^/]*\\.log')
            THEN regexp_extract({_P}, '(^|/)attempt=([^/]*?)\\.log', 2) END AS INTEGER) AS attempt"""
-_TS_SQL = ("CASE WHEN regexp_matches(timestamp, '^\\d{4}-\\d{2}-\\d{2}T\\d{2}:\\d{2}:\\d{2}(\\.\\d{1,9})?(Z|\\+00:00)$') "
+TS_SQL = ("CASE WHEN regexp_matches(timestamp, '^\\d{4}-\\d{2}-\\d{2}T\\d{2}:\\d{2}:\\d{2}(\\.\\d{1,9})?(Z|\\+00:00)$') "
            "THEN TRY_CAST(regexp_extract(timestamp, '^(.*?)(Z|\\+00:00)$', 1) AS TIMESTAMP) END")
 _ERR_SQL = "coalesce(lower(trim(level, ' \t\n\r')) = 'error', false)"
 
@@ -192,7 +192,7 @@ def host_hourly_load(spark: SparkSession, tables_dir: str) -> DataFrame:
 HOST_HOURLY_LOAD_SQL = f"""
 SELECT host_name, date_trunc('hour', ts) AS hour, count(*) AS n_lines,
        count(*) FILTER (WHERE {_ERR_SQL}) AS n_errors
-FROM (SELECT *, {PATH_IDS_SQL}, {_TS_SQL} AS ts FROM task_log_lines) WHERE ts IS NOT NULL
+FROM (SELECT *, {PATH_IDS_SQL}, {TS_SQL} AS ts FROM task_log_lines) WHERE ts IS NOT NULL
 GROUP BY ALL
 """
 
@@ -212,7 +212,7 @@ def log_level_daily_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 LOG_LEVEL_DAILY_COUNTS_SQL = f"""
 SELECT CAST(ts AS DATE) AS day, lower(trim(level, ' \t\n\r')) AS level, count(*) AS n_lines
-FROM (SELECT *, {_TS_SQL} AS ts FROM task_log_lines) WHERE ts IS NOT NULL GROUP BY ALL
+FROM (SELECT *, {TS_SQL} AS ts FROM task_log_lines) WHERE ts IS NOT NULL GROUP BY ALL
 """
 
 
@@ -268,7 +268,7 @@ def task_attempt_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 TASK_ATTEMPT_SUMMARY_SQL = f"""
-WITH l AS (SELECT log_file, {_TS_SQL} AS ts, {_ERR_SQL} AS err,
+WITH l AS (SELECT log_file, {TS_SQL} AS ts, {_ERR_SQL} AS err,
                   detail.detail.current_state AS state FROM task_log_lines),
 f AS (SELECT log_file, min(ts) AS first_ts, max(ts) AS last_ts, count(*) AS n_lines,
              count(*) FILTER (WHERE err) AS n_errors,
@@ -303,7 +303,7 @@ SELECT dag_id, run_id, min(ts) AS start_ts, max(ts) AS end_ts,
        (epoch_us(max(ts)) - epoch_us(min(ts))) / 1e6 AS duration_s,
        count(DISTINCT task_id) AS n_tasks, count(DISTINCT log_file) AS n_files,
        bool_or({_ERR_SQL}) AS has_errors
-FROM (SELECT *, {PATH_IDS_SQL}, {_TS_SQL} AS ts FROM task_log_lines)
+FROM (SELECT *, {PATH_IDS_SQL}, {TS_SQL} AS ts FROM task_log_lines)
 GROUP BY ALL
 """
 
@@ -567,7 +567,7 @@ def task_log_load_lag(spark: SparkSession, tables_dir: str) -> DataFrame:
 TASK_LOG_LOAD_LAG_SQL = f"""
 SELECT l.file_path AS log_file, l.arrived_at, count(*) AS n_lines, max(t.ts) AS last_line_at,
        (epoch_us(l.arrived_at) - epoch_us(max(t.ts))) / 3600000000.0 AS lag_hours
-FROM landing_files l JOIN (SELECT log_file, {_TS_SQL} AS ts FROM task_log_lines) t
+FROM landing_files l JOIN (SELECT log_file, {TS_SQL} AS ts FROM task_log_lines) t
   ON t.log_file = l.file_path
 WHERE l.feed = 'task_logs'
 GROUP BY l.file_path, l.arrived_at

@@ -49,7 +49,7 @@ def test_distinct_runs_within_five_percent(spark, data_root):
     tables = f"{data_root}/sf0.01"
     got = {(r["dag_id"], r["day"]): r for r in task_logs.approx_distinct_runs_per_dag(spark, tables).collect()}
     sql = (f"SELECT dag_id, CAST(ts AS DATE) AS day, count(DISTINCT run_id) AS n, count(*) AS lines "
-           f"FROM (SELECT *, {task_logs.PATH_IDS_SQL}, {task_logs._TS_SQL} AS ts FROM task_log_lines) "
+           f"FROM (SELECT *, {task_logs.PATH_IDS_SQL}, {task_logs.TS_SQL} AS ts FROM task_log_lines) "
            "WHERE ts IS NOT NULL GROUP BY ALL")
     exact = duckdb_result(tables, sql)
     assert len(got) == len(exact)
