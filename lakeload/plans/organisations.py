@@ -275,14 +275,11 @@ def partition_sequence(spark: SparkSession, tables_dir: str, partitions: int | N
     number 1..n within that partition.
 
     The sequence comes from ``monotonically_increasing_id``, whose low 33 bits
-    count records within a partition, so no shuffle is needed. With
-    ``partitions`` the rows are first spread evenly over that many
-    partitions; by default the input's own partitioning is kept. The
+    count records within a partition. The rows are first spread evenly over
+    ``partitions``, by default as many as the cluster has cores. The
     per-partition counts are ``groupBy("partition_id").count()`` over it.
     """
-    rows = _orgs(spark, tables_dir).select("Index")
-    if partitions:
-        rows = rows.repartition(partitions)
+    rows = _orgs(spark, tables_dir).select("Index").repartition(partitions or spark.sparkContext.defaultParallelism)
     within = F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1))
     return rows.select(F.spark_partition_id().alias("partition_id"),
                        (within + F.lit(1)).alias("seq"), "Index")

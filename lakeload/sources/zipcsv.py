@@ -34,7 +34,8 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 FORMAT_NAME = "zipped_csv"
 MEMBER_NAME = "data.csv"
-# Files that name the archives an overwrite has replaced, one a line.
+# Files that list the archives an overwrite has replaced, one a line. An archive
+# is known by name, size and time, so that a new one may take a replaced name.
 REPLACED_PREFIX = "_replaced-"
 # Largest CSV row Arrow must hold in one block (long descriptions, documents).
 BLOCK_SIZE = 64 << 20
@@ -55,19 +56,26 @@ def _is_marker(name: str) -> bool:
     return base.startswith("_") or base.startswith(".")
 
 
-def list_archives(path: str) -> list[str]:
-    """Archive names that make up the table at ``path``, in name order: all
-    archives in the folder but those that an overwrite has replaced."""
+def _current_archives(path: str) -> dict[str, str]:
+    """Names of the archives that make up the table at ``path``, with what tells each from others of its name."""
     import pyarrow.fs as pafs
 
     fs, root = _filesystem(path)
-    names = {e.base_name for e in fs.get_file_info(pafs.FileSelector(root)) if e.type == pafs.FileType.File}
+    files = [e for e in fs.get_file_info(pafs.FileSelector(root)) if e.type == pafs.FileType.File]
     replaced = set()
-    for name in names:
-        if name.startswith(REPLACED_PREFIX):
-            with fs.open_input_stream(f"{root}/{name}") as f:
+    for e in files:
+        if e.base_name.startswith(REPLACED_PREFIX):
+            with fs.open_input_stream(f"{root}/{e.base_name}") as f:
                 replaced.update(f.read().decode("utf-8").split("\n"))
-    return sorted(n for n in names - replaced if n.endswith(".zip") and not _is_marker(n))
+    known = {e.base_name: f"{e.base_name}\t{e.size}\t{e.mtime_ns}" for e in files}
+    return {name: mark for name, mark in sorted(known.items())
+            if name.endswith(".zip") and not _is_marker(name) and mark not in replaced}
+
+
+def list_archives(path: str) -> list[str]:
+    """Archive names that make up the table at ``path``, in name order: all
+    archives in the folder but those that an overwrite has replaced."""
+    return list(_current_archives(path))
 
 
 def _members(zf):
@@ -207,7 +215,7 @@ class ZippedCsvWriter(DataSourceArrowWriter):
     def commit(self, messages):
         fs, root = _filesystem(self.path)
         fs.create_dir(root, recursive=True)
-        if self.overwrite and (old := list_archives(self.path)):
+        if self.overwrite and (old := _current_archives(self.path).values()):
             with fs.open_output_stream(f"{root}/{REPLACED_PREFIX}{self.job}") as out:
                 out.write("\n".join(old).encode("utf-8"))
         for m in messages:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from lakeload.operators.join import checked_broadcast
 from lakeload.operators.upsert import merge_into, upsert_latest
 from lakeload.plans import entities, task_logs
+from lakeload.plans.organisations import partition_sequence
 
 
 def _plan(df) -> str:
@@ -48,3 +49,8 @@ def test_report_scans_are_pruned(spark, sf001):
     assert "ReadSchema: struct<id:bigint,updated_at:timestamp_ntz,pincode:string,amount:decimal(18,2)" in _plan(versions)
     late = entities.late_arrivals_report(spark, sf001)
     assert "PushedFilters: [IsNotNull(feed), EqualTo(feed,entities)" in _plan(late)
+
+
+def test_partition_sequence_spreads_rows_evenly(spark, sf001):
+    sizes = [row["count"] for row in partition_sequence(spark, sf001).groupBy("partition_id").count().collect()]
+    assert len(sizes) == spark.sparkContext.defaultParallelism and max(sizes) - min(sizes) <= len(sizes)

@@ -44,6 +44,9 @@ def test_overwrite_replaces_and_append_adds(spark):
     assert read_zip_csv(spark, path).count() == 5
     write_zip_csv(df, path, "overwrite", archives=1)
     assert read_zip_csv(spark, path).count() == 2
+    # a new archive may take the name of a replaced one
+    _archive(f"{_local(path)}/added.zip", {"data.csv": "Index,Name,Description\n9,by hand,\n10,again,\n"})
+    assert read_zip_csv(spark, path).count() == 4
 
 
 def test_null_rows_of_one_column_survive(spark):
