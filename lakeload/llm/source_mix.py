@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lakeload.llm.tables import stored
@@ -11,6 +11,8 @@ from lakeload.llm.tables import stored
 WEIGHTS = (5, 2, 1)
 #: A source is repeated at most this often.
 MOST_REPEATS = 3
+#: Seeds that are tried for each source. A source takes the one that brings it nearest to its target.
+SEEDS = 64
 
 
 def _numbered(sources: DataFrame) -> DataFrame:
@@ -47,25 +49,40 @@ def source_targets(sizes: DataFrame, weights: tuple = WEIGHTS, most: float = MOS
     return table.select("source", "source_size", F.least(cap, F.col("weight") * level).alias("target"))
 
 
-def repeats(docs: DataFrame, weights: tuple = WEIGHTS, most: float = MOST_REPEATS, seed: int = 7) -> DataFrame:
+def repeats(docs: DataFrame, weights: tuple = WEIGHTS, most: float = MOST_REPEATS, seeds: int = SEEDS) -> DataFrame:
     """How often each document goes into the mix.
 
     A source's rate is its target over its size. Each document is taken
-    floor(rate) times, and once more if a number drawn from a hash of its id is
-    below the fraction; the draw is the same in every run. ``docs`` has
-    ``doc_id``, ``text`` and ``source``. Returns ``doc_id``, ``source``,
-    ``size`` (words), ``source_size``, ``target`` and ``copies``. Null and blank
-    texts have size 0; null is a source of its own. Equal ids draw alike. A mix
-    without words takes nothing.
+    floor(rate) times, and once more if a number drawn from a hash of its id and
+    the source's seed is below the fraction; the draw is the same in every run.
+    One pass sums up what each of ``seeds`` seeds would take, since a single draw
+    misses the target of a source with few or very unequal documents.
+
+    ``docs`` has ``doc_id``, ``text`` and ``source``. Returns ``doc_id``,
+    ``source``, ``size`` (words), ``source_size``, ``target`` and ``copies``. Null
+    and blank texts have size 0; null is a source of its own. Equal ids draw
+    alike. A mix without words takes nothing.
     """
     size = F.coalesce(F.regexp_count("text", F.lit(r"[^\x20\x09-\x0D]+")), F.lit(0)).cast("long")
     counted = stored(docs.select("doc_id", "source", size.alias("size")), "sizes")
     targets = source_targets(counted.groupBy("source").agg(F.sum("size").alias("source_size")), weights, most)
     rate = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
-    draw = F.pmod(F.xxhash64("doc_id", F.lit(seed)), F.lit(1 << 52)) / float(1 << 52)
-    return (counted.alias("d").join(targets.alias("t"), F.col("d.source").eqNullSafe(F.col("t.source")))
-            .select("d.doc_id", "d.source", "size", "source_size", "target",
-                    (F.floor(rate) + (draw < rate - F.floor(rate)).cast("long")).alias("copies")))
+    targets = stored(targets.withColumn("whole", F.floor(rate)).withColumn("part", rate - F.col("whole")), "rates")
+
+    def drawn(seed: Column) -> Column:
+        return F.pmod(F.xxhash64("doc_id", seed), F.lit(1 << 52)) / float(1 << 52) < F.col("part")
+
+    def with_source(others: DataFrame) -> DataFrame:
+        return counted.join(others.withColumnRenamed("source", "of"), F.col("source").eqNullSafe(F.col("of"))).drop("of")
+
+    sums = with_source(targets).groupBy("source").agg(
+        F.array(*(F.sum(F.when(drawn(F.lit(seed)), F.col("size")).otherwise(0)) for seed in range(seeds))).alias("extra"))
+    off = F.transform("extra", lambda extra, seed: F.struct(
+        F.abs(F.col("whole") * F.col("source_size") + extra - F.col("target")).alias("off"), seed.alias("seed")))
+    chosen = stored(targets.join(sums.withColumnRenamed("source", "of"), F.col("source").eqNullSafe(F.col("of")))
+                    .select("source", "source_size", "target", "whole", "part", F.array_min(off)["seed"].alias("seed")), "seeds")
+    return with_source(chosen).select("doc_id", "source", "size", "source_size", "target",
+                                      (F.col("whole") + drawn(F.col("seed")).cast("long")).alias("copies"))
 
 
 def mixed(docs: DataFrame, **settings) -> DataFrame:
