@@ -42,17 +42,24 @@ def _usable(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield pd.DataFrame(rows, columns=["vec_id", "label", "key", "vector"])
 
 
-def choose_pivots(classes: DataFrame, n_vectors: int) -> np.ndarray:
-    """Reference points: a bounded sample by hash order, thinned to distant ones."""
+def choose_pivots(classes: DataFrame, n_vectors: int) -> tuple[np.ndarray, np.ndarray]:
+    """Reference points: a bounded sample by hash order, thinned to distant ones.
+
+    Embeddings often share a main direction, which would make all of them close.
+    So points are directions from the sample's mean, which is returned as well.
+    """
     wanted = min(MOST_PIVOTS, max(FEWEST_PIVOTS, 2 * isqrt(n_vectors)))
     rows = classes.select("vector").orderBy(F.xxhash64("rep"), "rep").limit(2 * wanted).collect()
     widths = [len(row[0]) for row in rows]
     sample = _unit(np.array([row[0] for row in rows if len(row[0]) == max(widths, key=widths.count)]))
+    mean = sample.mean(axis=0)
+    apart = sample - mean
+    apart = apart[np.linalg.norm(apart, axis=1) > 1e-6]
     chosen = np.zeros((0, sample.shape[1]))
-    for vector in sample:
+    for vector in _unit(apart) if len(apart) else sample[:1]:
         if len(chosen) < wanted and (not len(chosen) or (chosen @ vector).max() < PIVOT_COSINE):
             chosen = np.vstack([chosen, vector])
-    return chosen
+    return chosen, mean
 
 
 def _links(key: tuple, block: pd.DataFrame, least: float, least_shared: int) -> pd.DataFrame:
@@ -89,8 +96,8 @@ def vector_groups(embeddings: DataFrame, least_cosine: float = LEAST_COSINE, nea
 
     ``embeddings`` has ``vec_id`` (unique), ``embedding`` and ``label``. Null,
     empty and zero vectors, vectors with null or non-finite numbers, and those
-    without a label or of a rare width link with nothing. Returns ``vec_id``,
-    ``n_links``, ``component_id`` and ``kept`` for every row.
+    without a label link with nothing; vectors of different width never link.
+    Returns ``vec_id``, ``n_links``, ``component_id`` and ``kept`` for every row.
     """
     rows = embeddings.select("vec_id", "label", F.col("embedding").cast("array<double>").alias("embedding"))
     usable = stored(rows.where("label IS NOT NULL AND embedding IS NOT NULL AND NOT exists(embedding, x -> x IS NULL)")
@@ -104,21 +111,20 @@ def vector_groups(embeddings: DataFrame, least_cosine: float = LEAST_COSINE, nea
     if not n_classes:
         return ids.select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"),
                           F.lit(True).alias("kept"))
-    pivots = choose_pivots(classes, n_classes)
+    pivots, mean = choose_pivots(classes, n_classes)
     nearest = min(nearest, len(pivots))
 
     @F.pandas_udf("array<int>")
     def near(batch: pd.Series) -> pd.Series:
-        out = pd.Series([None] * len(batch), dtype=object)
+        out = [[-len(vector)] for vector in batch]  # vectors of a rare width are one list
         fit = np.flatnonzero(batch.map(len) == pivots.shape[1])
         if len(fit):
-            close = _unit(np.stack(batch.iloc[fit])) @ pivots.T
+            close = (_unit(np.stack(batch.iloc[fit])) - mean) @ pivots.T
             for i, order in zip(fit, np.argsort(-close, axis=1, kind="stable")[:, :nearest], strict=True):
-                out.iat[i] = order.astype(np.int32)
-        return out
+                out[i] = order.tolist()
+        return pd.Series(out, dtype=object)
 
-    lists = stored(classes.select("label", "rep", "n", "vector", near("vector").alias("near")).where("near IS NOT NULL"),
-                   "described")
+    lists = stored(classes.select("label", "rep", "n", "vector", near("vector").alias("near")), "described")
     sizes = stored(lists.select("label", F.explode("near").alias("pivot")).groupBy("label", "pivot").agg(
         F.ceil(F.count("*") / BLOCK).alias("parts")), "lists")
     blocks = (lists.withColumn("pivot", F.explode("near")).join(sizes, ["label", "pivot"])
