@@ -26,7 +26,7 @@ from lakeload.llm.bytesets import mix, runs, word_hashes
 from lakeload.llm.tables import stored
 
 #: Bytes of text that are encoded at a time.
-RUN_BYTES = 4 << 20
+RUN_BYTES = (4 << 20) - 1
 #: There are 2**BITS hashed counters, summed in slices of 2**SLICE_BITS. Tasks get one bit of each, 8 MB for each phrase length.
 BITS, SLICE_BITS = 26, 20
 #: Phrases in one trie, at about 40 bytes each.
