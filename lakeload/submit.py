@@ -1,6 +1,6 @@
 """The submitted load job: bring the entity and task-log tables up to date.
 
-    spark-submit -m lakeload.submit '{"mode": "incremental", "entities": "…/landing/entities",
+    python -m lakeload.submit '{"mode": "incremental", "entities": "…/landing/entities",
         "postal": "…/dims/pincode_master", "task_logs": "…/landing/task_logs", "target": "…/lake"}'
 
 ``entities`` and ``task_logs`` are landing folders of JSON lines, or ``.parquet``
