@@ -9,6 +9,7 @@ from hashlib import sha256
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -102,6 +103,10 @@ def _joined(column: pd.Series, kind: type) -> np.ndarray:
     return np.frombuffer(b"".join(column), kind)
 
 
+def _unpacked(column: pd.Series, kind: type) -> np.ndarray:
+    return _joined(column.map(zstandard.ZstdDecompressor().decompress), kind)
+
+
 def refined_buckets(data: np.ndarray, length: int) -> np.ndarray:
     """Bucket pointers of all suffixes, sorted by their first ``length`` bytes.
 
@@ -181,6 +186,7 @@ def without_repeats(docs: DataFrame, length: int = PASSAGE) -> DataFrame:
 
     def send_stretches(key: tuple, group: pd.DataFrame, shared: pd.DataFrame) -> pd.DataFrame:
         anchors, ids, found = np.unique(_joined(shared["anchors"], np.uint64)), group["doc_id"].to_numpy(), []
+        pack = zstandard.ZstdCompressor(1).compress  # text shrinks more than under the shuffle's own compression
         for texts_at, data, _, cut in _stretches(group, length):
             use = np.flatnonzero(np.isin(cut.anchor, anchors))
             if len(use):
@@ -194,16 +200,16 @@ def without_repeats(docs: DataFrame, length: int = PASSAGE) -> DataFrame:
                 for at, part in _dealt(place(cut.anchor[one]), {"i": np.arange(len(one))}):
                     i = np.frombuffer(part["i"], np.int64)
                     where = np.repeat(cut.start[one[i]] - np.cumsum(sizes[i]) + sizes[i], sizes[i]) + np.arange(sizes[i].sum())
-                    found.append((key[0], at, cut.name[one[i]].tobytes(), cut.count[one[i]].astype(np.int32).tobytes(),
-                                  doc[first[i]].tobytes(), (doc[last[i]] - doc[first[i]]).tobytes(), data[where].tobytes()))
+                    found.append((key[0], at, cut.name[one[i]].tobytes(), *(pack(x.tobytes()) for x in (
+                        cut.count[one[i]].astype(np.int32), doc[first[i]], doc[last[i]] - doc[first[i]], data[where]))))
         return pd.DataFrame(found, columns=["block", "place", "names", "counts", "low", "range", "bytes"])
 
     def least_documents(group: pd.DataFrame) -> pd.DataFrame:
-        names, counts = _joined(group["names"], np.int64), _joined(group["counts"], np.int32).astype(np.int64)
-        low = _joined(group["low"], np.int64)
-        high = low + _joined(group["range"], np.int64)
+        names, counts = _joined(group["names"], np.int64), _unpacked(group["counts"], np.int32).astype(np.int64)
+        low = _unpacked(group["low"], np.int64)
+        high = low + _unpacked(group["range"], np.int64)
         block = np.repeat(group["block"].to_numpy(), group["names"].map(len) // 8)
-        data = np.concatenate([_joined(group["bytes"], np.uint8), np.zeros(length + 8, np.uint8)])
+        data = np.concatenate([_unpacked(group["bytes"], np.uint8), np.zeros(length + 8, np.uint8)])
         sizes = counts + length - 1
         start = np.cumsum(sizes) - sizes
         distinct, one, own = np.unique(names, return_index=True, return_inverse=True)
