@@ -16,7 +16,8 @@ from pyspark.sql.types import StructType
 
 from lakeload.operators.choose import pick_greatest
 from lakeload.operators.incremental import rows_of_files
-from lakeload.operators.tables import LOAD_DATE, LOAD_ID, VersionedTable, list_names
+from lakeload.operators.tables import (
+    LOAD_DATE, LOAD_ID, VersionedTable, list_names, parquet_folder, publish_query)
 
 CHANGE = "change"
 _LOAD = re.compile(rf"^{LOAD_ID}=(\d+)$")
@@ -62,6 +63,12 @@ class ChangeTable:
             table.move_staged(path, f"{self.root}/{LOAD_ID}={load}")
         return n
 
+    def publish(self, name: str) -> str:
+        """Show the newest row of each key as the view ``name``, which follows later loads."""
+        columns, keys = (", ".join(f"`{c}`" for c in names) for names in (self.schema.names, self.keys))
+        return publish_query(self.spark, name, f"SELECT newest.* FROM (SELECT max_by(struct({columns}), {LOAD_ID}) AS newest"
+                                               f" FROM {parquet_folder(self.root)} GROUP BY {keys})")
+
 
 def unread_rows(rows: DataFrame, listing: DataFrame, table: ChangeTable, file_col: str = "source_file") -> DataFrame:
     """Rows of the listed files that no change in ``table`` came from."""

@@ -189,19 +189,32 @@ def ensure_database(spark: SparkSession, db: str) -> None:
 def publish_path(spark: SparkSession, name: str, path: str) -> str:
     """Expose the Parquet folder at ``path`` as the view ``name``.
 
-    ``name`` may have one, two or three parts; the database is created when
-    missing. The view re-reads the folder's schema, so a load that added a
-    column publishes it too.
+    The view re-reads the folder's schema, so a load that added a column
+    publishes it too.
     """
-    parts = name.split(".")
-    if len(parts) >= 2:
-        ensure_database(spark, ".".join(f"`{p}`" for p in parts[:-1]))
-    quoted = ".".join(f"`{p}`" for p in parts)
-    escaped = path.replace("`", "``")
-    spark.sql(f"CREATE OR REPLACE VIEW {quoted} AS SELECT * FROM parquet.`{escaped}`")
+    return publish_query(spark, name, f"SELECT * FROM {parquet_folder(path)}")
+
+
+def parquet_folder(path: str) -> str:
+    """The Parquet folder at ``path`` as a table in SQL text."""
+    return "parquet.`{}`".format(path.replace("`", "``"))
+
+
+def publish_query(spark: SparkSession, name: str, query: str) -> str:
+    """Expose a query as the view ``name``, which may have one, two or three
+    parts; the database is created when missing."""
+    spark.sql(f"CREATE OR REPLACE VIEW {catalog_name(spark, name)} AS {query}")
     return name
 
 
+def catalog_name(spark: SparkSession, name: str) -> str:
+    """``name`` with quoted parts, after creating its database when missing."""
+    parts = [f"`{part}`" for part in name.split(".")]
+    if len(parts) >= 2:
+        ensure_database(spark, ".".join(parts[:-1]))
+    return ".".join(parts)
+
+
 def stamp_load(df: DataFrame, load_id: int, load_date=None) -> DataFrame:
     """Stamp the rows a load writes with its id and, optionally, its date."""
     out = df.withColumn(LOAD_ID, F.lit(load_id).cast("bigint"))
