@@ -11,7 +11,7 @@ from lakeload.operators.choose import greater
 from lakeload.operators.incremental import listed_files
 from lakeload.operators.tables import LOAD_DATE
 from lakeload.plans.entities import (
-    ENRICHED_COLUMNS, ENRICHED_ORDER, ENTITY_FEED, arrival_days, as_text_amount, choose_latest, enrich_records)
+    ENRICHED_COLUMNS, ENRICHED_ORDER, ENTITY_FEED, arrival_days, choose_latest, enrich_records)
 from lakeload.session import new_run_dir
 from lakeload.sources.files import TableFolder
 
@@ -29,15 +29,20 @@ def load_entity_changes(table: ChangeTable, records: DataFrame, postal: DataFram
     The table holds the best row seen so far for each id. So a run only chooses
     among its new files and compares the result with the rows of the same ids.
     """
+    return keep_better_rows(table, enrich_records(unread_rows(records, listing, table), postal), run_date)
+
+
+def keep_better_rows(table: ChangeTable, enriched: DataFrame, run_date=None) -> int:
+    """Add the best row of each id in ``enriched`` where it beats the id's row in ``table``; returns their number."""
     path = new_run_dir(table.spark, "entity-candidates")
-    choose_latest(enrich_records(unread_rows(records, listing, table), postal)).write.parquet(path)
+    choose_latest(enriched).write.parquet(path)
     found = table.spark.read.parquet(path)
     held = table.current(among=found).withColumn("amount", F.col("amount").cast("decimal(18,2)"))
     held = held.select("id", F.struct(*ENRICHED_ORDER).alias("held"))
     better = greater([F.col(c) for c in ENRICHED_ORDER], [F.col(f"held.{c}") for c in ENRICHED_ORDER])
     changed = found.join(held, "id", "left").withColumn(
         CHANGE, F.when(F.col("held").isNull(), "insert").when(better, "update")).where(F.col(CHANGE).isNotNull())
-    return table.append(as_text_amount(changed), run_date)
+    return table.append(changed.withColumn("amount", F.col("amount").cast(table.schema["amount"].dataType)), run_date)
 
 
 def entity_change_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
