@@ -196,17 +196,20 @@ def apply_entity_corrections(spark: SparkSession, tables_dir: str) -> DataFrame:
     return table.read()
 
 
+#: The one correction of each id that counts, with its amount as a number.
+CORRECTION_BATCH_SQL = f"""SELECT id, updated_at, pincode, {_AMOUNT_SQL} AS amount, kyc_status, source_file
+      FROM entity_corrections WHERE id IS NOT NULL
+      QUALIFY row_number() OVER (PARTITION BY id ORDER BY updated_at DESC NULLS LAST,
+        source_file DESC NULLS LAST, pincode DESC NULLS LAST, entity_corrections.amount DESC NULLS LAST,
+        kyc_status DESC NULLS LAST) = 1"""
+
 APPLY_ENTITY_CORRECTIONS_SQL = f"""
 WITH t AS (SELECT * FROM entity_records WHERE id IS NOT NULL
            QUALIFY row_number() OVER (PARTITION BY id ORDER BY updated_at DESC NULLS LAST,
              source_file DESC NULLS LAST, pincode DESC NULLS LAST, amount DESC NULLS LAST,
              name DESC NULLS LAST, email DESC NULLS LAST, phone DESC NULLS LAST,
              address DESC NULLS LAST, status DESC NULLS LAST) = 1),
-c AS (SELECT id, updated_at, pincode, {_AMOUNT_SQL} AS amount, kyc_status, source_file
-      FROM entity_corrections WHERE id IS NOT NULL
-      QUALIFY row_number() OVER (PARTITION BY id ORDER BY updated_at DESC NULLS LAST,
-        source_file DESC NULLS LAST, pincode DESC NULLS LAST, entity_corrections.amount DESC NULLS LAST,
-        kyc_status DESC NULLS LAST) = 1)
+c AS ({CORRECTION_BATCH_SQL})
 SELECT t.id, c.updated_at, c.pincode, c.amount, t.name, t.email, t.phone, t.address, t.status,
        c.source_file, c.kyc_status FROM t JOIN c USING (id)
 UNION ALL
