@@ -17,6 +17,7 @@ import pytest
 import sentencepiece
 from tokenizers import Tokenizer
 
+from lakeload.llm import repeated_passages
 from lakeload.llm.boilerplate_lines import without_boilerplate
 from lakeload.llm.exact_copies import EXACT_COPIES_SQL, exact_copies, without_exact_copies
 from lakeload.llm.language_id import fit_languages, frequencies
@@ -85,7 +86,9 @@ def test_near_copies_equal_all_pairs(docs, rows, none):
     assert without_near_copies(none).columns == none.columns
 
 
-def test_repeated_passages_equal_a_scan(docs, rows, none):
+@pytest.mark.parametrize("block_bytes", [repeated_passages.BLOCK_BYTES, 10_000])  # one block and several
+def test_repeated_passages_equal_a_scan(docs, rows, none, monkeypatch, block_bytes):
+    monkeypatch.setattr(repeated_passages, "BLOCK_BYTES", block_bytes)
     seen, want = set(), {}
     for i, text, *_ in rows:
         data, own = (text or "").encode(), set()
