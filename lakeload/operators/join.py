@@ -13,6 +13,10 @@ BROADCAST_ROW_LIMIT = 500_000
 # compressed files, stays under this many bytes is broadcast without a count.
 BROADCAST_BYTE_LIMIT = 256 << 20
 MEMORY_EXPANSION = 10
+# Limits for a side that is shipped again with every load of a long series. Each
+# time it also passes through the driver, so only small sides are worth it.
+FREQUENT_ROW_LIMIT = 20_000
+FREQUENT_BYTE_LIMIT = 1 << 20
 
 
 def planned_size_bytes(df: DataFrame) -> int:
@@ -38,6 +42,12 @@ def checked_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> tup
     return df, False
 
 
+def frequent_side(df: DataFrame) -> DataFrame:
+    """``df`` marked for broadcast when it is small enough to ship with every
+    load of a series, and for a shuffle join otherwise."""
+    return F.broadcast(df) if planned_size_bytes(df) <= FREQUENT_BYTE_LIMIT else df.hint("merge")
+
+
 def distinct_dimension(dim: DataFrame, key: str, attrs: list[str]) -> DataFrame:
     """The dimension reduced to distinct (key, attrs...) rows, values as written.
 

@@ -8,6 +8,12 @@ failed or half-written load never becomes visible and the previous version
 stays readable. Publishing repoints a catalog view at the newest committed
 version, which also carries the newest schema.
 
+A load into a table with ``keys`` may store only the rows that it changed; a
+``_CHANGES`` marker in the version's folder says so. The table is then the newest row of each key over the last
+full version and the changes after it, so small loads cost little however
+large the table is. Now and then a load writes a full version again, which
+keeps reads short.
+
 One writer per table at a time; there is no transaction log.
 """
 
@@ -15,12 +21,18 @@ from __future__ import annotations
 
 import re
 import uuid
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from lakeload.operators.choose import pick_greatest
+
 _VERSION = re.compile(r"^v(\d{8})$")
+_CHANGES = "_CHANGES"
+# Loads in a row that may store only their changes before one writes a full version.
+CHANGES_IN_A_ROW = 12
 
 # Bookkeeping columns a load stamps on every row it writes.
 LOAD_ID = "_load_id"
@@ -60,26 +72,32 @@ def write_text_file(spark: SparkSession, path: str, text: str) -> None:
 class VersionedTable:
     """A keyed table stored as immutable Parquet versions under ``root``."""
 
-    def __init__(self, spark: SparkSession, root: str, name: str | None = None):
+    def __init__(self, spark: SparkSession, root: str, name: str | None = None, keys: Sequence[str] = ()):
         self.spark = spark
         self.root = root.rstrip("/")
         self.name = name
+        self.keys = list(keys)
 
     # -- versions ---------------------------------------------------------
-    def _version_numbers(self, committed_only: bool) -> list[int]:
-        out = []
-        for entry in list_names(self.spark, self.root):
-            m = _VERSION.match(entry)
-            if not m:
-                continue
-            if committed_only and not path_exists(self.spark, f"{self.root}/{entry}/_SUCCESS"):
-                continue
-            out.append(int(m.group(1)))
-        return sorted(out)
+    def _versions(self) -> list[int]:
+        """Every version with a folder, committed or not, newest first."""
+        return sorted((int(m[1]) for name in list_names(self.spark, self.root) if (m := _VERSION.match(name))), reverse=True)
+
+    def _has(self, version: int, marker: str) -> bool:
+        return path_exists(self.spark, f"{self.version_path(version)}/{marker}")
 
     def current_version(self) -> int | None:
-        versions = self._version_numbers(committed_only=True)
-        return versions[-1] if versions else None
+        return next((v for v in self._versions() if self._has(v, "_SUCCESS")), None)
+
+    def _parts(self, version: int) -> list[int]:
+        """The versions whose folders make up ``version``, newest first: changes back to the last full version."""
+        parts = [version]
+        for v in self._versions():
+            if not self._has(parts[-1], _CHANGES):
+                break
+            if v < version and self._has(v, "_SUCCESS"):
+                parts.append(v)
+        return parts
 
     def version_path(self, version: int) -> str:
         return f"{self.root}/v{version:08d}"
@@ -89,9 +107,9 @@ class VersionedTable:
 
     # -- reading ----------------------------------------------------------
     def read(self, schema: StructType | None = None, version: int | None = None,
-             with_meta: bool = False) -> DataFrame:
+             with_meta: bool = False, columns: Sequence[str] | None = None) -> DataFrame:
         """The table at ``version`` (default: current). A missing table reads as
-        empty with ``schema``."""
+        empty with ``schema``. ``columns`` reads only the keys and these."""
         if version is None:
             version = self.current_version()
         if version is None:
@@ -99,16 +117,42 @@ class VersionedTable:
                 raise FileNotFoundError(f"no committed version under {self.root}")
             df = self.spark.createDataFrame([], schema)
         else:
-            df = self.spark.read.parquet(self.version_path(version))
+            parts = self._parts(version)
+            df = self.spark.read.parquet(*map(self.version_path, parts))
+            if len(parts) > 1:
+                if columns is not None:
+                    df = df.select(*self.keys, *columns, LOAD_ID)
+                df = pick_greatest(df, self.keys, [LOAD_ID])
+        if columns is not None:
+            return df.select(*self.keys, *columns)
         if not with_meta:
             df = df.drop(*[c for c in META_COLUMNS if c in df.columns])
         return df
 
+    def stored(self, schema: StructType) -> DataFrame:
+        """Every row of the last full version and of the changes after it, so
+        also rows that a later change replaced."""
+        version = self.current_version()
+        if version is None:
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.parquet(*map(self.version_path, self._parts(version)))
+
     # -- writing ----------------------------------------------------------
     def next_version(self) -> int:
         """The number the next write will take (past any abandoned folder)."""
-        existing = self._version_numbers(committed_only=False)
-        return (existing[-1] + 1) if existing else 1
+        return max(self._versions(), default=0) + 1
+
+    def takes_changes(self) -> bool:
+        """Whether the next load may store only its changes."""
+        version = self.current_version()
+        return bool(self.keys) and version is not None and len(self._parts(version)) <= CHANGES_IN_A_ROW
+
+    def commit_changes(self, path: str, version: int) -> int:
+        """Make a staged batch the table's ``version``. It holds one stamped row
+        for each key that it inserts or replaces, with the table's columns."""
+        write_text_file(self.spark, f"{path}/{_CHANGES}", "")
+        self.move_staged(path, self.version_path(version))
+        return version
 
     def write_version(self, df: DataFrame, version: int | None = None) -> int:
         """Write ``df`` as the next version and return its number.
@@ -128,10 +172,14 @@ class VersionedTable:
         """Materialise a pending batch under a per-run name and read it back,
         so that checks and the merge read fixed input and lineage is cut.
         Returns the staged frame and its row count (gathered while writing)."""
-        path = f"{self.root}/_staging/{run_name}-{uuid.uuid4().hex[:8]}"
-        rows = write_counted(df, path)
+        path, rows = self.stage_rows(df, run_name)
         return self.spark.read.parquet(path), rows
 
+    def stage_rows(self, df: DataFrame, run_name: str) -> tuple[str, int]:
+        """Like ``stage``, but returns the folder, for a batch that is only moved."""
+        path = f"{self.root}/_staging/{run_name}-{uuid.uuid4().hex[:8]}"
+        return path, write_counted(df, path)
+
     def stage_version(self, df: DataFrame, version: int) -> tuple[str, int]:
         """Write ``df`` beside the table as a candidate for ``version``;
         returns its folder and row count. Nothing is visible until
@@ -164,7 +212,13 @@ class VersionedTable:
         version = self.current_version()
         if name is None or version is None:
             raise ValueError("nothing to publish")
-        return publish_path(self.spark, name, self.version_path(version))
+        parts = self._parts(version)
+        if len(parts) == 1:
+            return publish_path(self.spark, name, self.version_path(version))
+        rows = parquet_folder(f"{self.root}/v{{{','.join(f'{v:08d}' for v in parts)}}}")
+        keys = ", ".join(f"`{k}`" for k in self.keys)
+        return publish_query(self.spark, name, f"SELECT newest.* FROM (SELECT max_by(struct(*), {LOAD_ID}) AS newest"
+                                               f" FROM {rows} GROUP BY {keys})")
 
 
 def write_counted(df: DataFrame, path: str) -> int:

@@ -11,20 +11,22 @@ checkpoint folder.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from lakeload.operators.audit import duplicate_keys, unique_key_rows
+from lakeload.operators.audit import duplicate_keys, observed, unique_key_rows
 from lakeload.operators.choose import greater, pick_greatest
 from lakeload.operators.incremental import listed_files, new_files, rows_of_files
 from lakeload.operators.incremental import new_file_rows as rows_in_files
-from lakeload.operators.join import BROADCAST_ROW_LIMIT, checked_broadcast, distinct_dimension, enrich, key_presence
+from lakeload.operators.join import (
+    BROADCAST_ROW_LIMIT, FREQUENT_ROW_LIMIT, checked_broadcast, distinct_dimension, enrich, frequent_side, key_presence)
 from lakeload.operators.neighbours import with_neighbours
 from lakeload.operators.schema import aligned_schema, conform
-from lakeload.operators.tables import LOAD_DATE, VersionedTable, stamp_load
+from lakeload.operators.tables import LOAD_DATE, LOAD_ID, VersionedTable, stamp_load
 from lakeload.operators.upsert import assert_unique_keys, merge_into, upsert_latest
 from lakeload.functions.text import decimal_text, normalised_label, strip_space
 from lakeload.session import new_run_dir
@@ -361,8 +363,8 @@ class EntityTable:
 
     Incremental runs read only files no target row names. Because the target
     always holds the best candidate seen so far for each id, a run compares
-    the best candidate of those files with the target row of the same id, so
-    its cost grows with the new files and the target, not with all history.
+    the best candidate of those files with the target row of the same id. Most
+    runs then store only the rows that they insert or replace.
     """
 
     def __init__(self, spark: SparkSession, root: str, variant: str = "upsert",
@@ -372,8 +374,9 @@ class EntityTable:
         self.spark = spark
         self.variant = variant
         self.name = name or (TARGET_NAME if variant == "upsert" else MERGE_TARGET_NAME)
-        self.table = VersionedTable(spark, root, self.name)
+        self.table = VersionedTable(spark, root, self.name, ["id"])
         self._dim = None
+        self._size = None  # (version, rows) after this object's last run
         # Incremental runs keep ids unique by construction; set this to also
         # re-check every written version (one extra aggregation per run).
         self.validate_runs = False
@@ -394,20 +397,21 @@ class EntityTable:
     def _shape(self, chosen: DataFrame) -> DataFrame:
         return as_text_amount(chosen) if self.variant == "upsert" else chosen
 
-    def dimension(self, postal: DataFrame) -> DataFrame:
-        """The distinct postal dimension, size-checked and marked for
-        broadcast once per table object and postal frame."""
-        key = id(postal)
+    def dimension(self, postal: DataFrame, frequent: bool = True) -> DataFrame:
+        """The distinct postal dimension, size-checked and marked for its join
+        once per table object and postal frame. ``frequent`` loads ship it to
+        the executors only when it is quite small."""
+        key = (id(postal), frequent)
         if self._dim is None or self._dim[0] != key:
-            dim, _ = checked_broadcast(postal_dimension(postal))
-            self._dim = (key, dim)
+            dim = postal_dimension(postal)
+            self._dim = (key, frequent_side(dim) if frequent else checked_broadcast(dim)[0])
         return self._dim[1]
 
-    def _candidates(self, records: DataFrame, postal: DataFrame) -> DataFrame:
+    def _candidates(self, records: DataFrame, postal: DataFrame, frequent: bool = True) -> DataFrame:
         """Chosen row per id. Record columns beyond the standard ones are
         carried along (they join the final tie rule), so a feed that starts
         sending a new field evolves the table."""
-        dim = self.dimension(postal)
+        dim = self.dimension(postal, frequent)
         extra = [c for c in records.columns if c not in RECORD_COLUMNS and not c.startswith("_")
                  and c not in DIMENSION_ATTRS]
         enriched = records.select(*RECORD_COLUMNS, *extra).join(dim, "pincode", "inner") \
@@ -428,10 +432,11 @@ class EntityTable:
         if merged_with is None:
             out = stamped
         elif self.variant == "upsert":
-            out = upsert_latest(merged_with, stamped, ["id"], ["updated_at"], batch_rows=pending)
+            out = upsert_latest(merged_with, stamped, ["id"], ["updated_at"], batch_rows=pending,
+                                broadcast_limit=FREQUENT_ROW_LIMIT)
         else:
             assert_unique_keys(stamped, ["id"])
-            out = merge_into(merged_with, stamped, ["id"], batch_rows=pending)
+            out = merge_into(merged_with, stamped, ["id"], batch_rows=pending, broadcast_limit=FREQUENT_ROW_LIMIT)
         target_rows = self.table.write_version_counted(out, version)
         if validate:
             target_rows = unique_key_rows(self.table.read(version=version), ["id"])
@@ -445,7 +450,7 @@ class EntityTable:
         next version by a rename, is checked for unique ids and published.
         An empty batch leaves the table untouched."""
         version = self.table.next_version()
-        chosen = stamp_load(self._shape(self._candidates(records, postal)), version, run_date)
+        chosen = stamp_load(self._shape(self._candidates(records, postal, frequent=False)), version, run_date)
         path, pending = self.table.stage_version(chosen, version)
         if pending == 0:
             return RunReport(run_date, "full", 0, None, 0, self.current().count(),
@@ -463,24 +468,49 @@ class EntityTable:
         ``records`` carries ``source_file``. A missing target reads as empty;
         a run without new rows leaves the table untouched.
         """
-        target = self.current(with_meta=True)
-        named = target.select(F.col("source_file").alias("file_path")).distinct()
-        fresh = listing.select("file_path").distinct().join(named, "file_path", "left_anti")
+        before = self.table.current_version()
+        stored = self.table.stored(self.schema())
+        # The row of the latest load is the table's row of an id.
+        held = stored.groupBy("id").agg(F.max(F.struct(LOAD_ID, F.struct("updated_at", "source_file").alias("rank"))).alias("_last"))
+        held = held.select("id", F.col("_last.rank").alias("_held"))
+        named = held.select(F.col("_held.source_file").alias("file_path")).distinct()
+        fresh = listing.select("file_path").distinct().join(named.hint("merge"), "file_path", "left_anti")
+        fresh, files = observed(fresh, f"new-files-{uuid.uuid4().hex[:8]}", n=F.count(F.lit(1)))
         fresh = fresh.withColumnRenamed("file_path", "source_file")
-        n_new = fresh.count()
-        if n_new <= BROADCAST_ROW_LIMIT:
+        if checked_broadcast(listing.select("file_path"))[1]:
             fresh = F.broadcast(fresh)
-        recs = records.join(fresh, "source_file", "left_semi")
-        cand, n_cand = self.table.stage(self._candidates(recs, postal), f"cand-{run_date or 'adhoc'}")
-        batch = self._shape(_beating(cand, target, n_cand))
-        staged, pending = self.table.stage(batch, f"run-{run_date or 'adhoc'}")
+        chosen = self._shape(self._candidates(records.join(fresh, "source_file", "left_semi"), postal))
+        # No target row names a file of this run, so time and file decide between the two rows of an id.
+        better = chosen.join(held.hint("merge"), "id", "left").where(
+            F.col("_held").isNull() | (F.struct("updated_at", "source_file") > F.col("_held")))
+        better, ids = observed(better, f"new-ids-{uuid.uuid4().hex[:8]}", n=F.count_if(F.col("_held").isNull()))
+        version = self.table.next_version()
+        batch = stamp_load(better.select(*chosen.columns), version, run_date)
+        path, pending = self.table.stage_rows(batch, f"run-{run_date or 'adhoc'}")
+        n_new = int(files.get.get("n") or 0)
         if pending == 0:
-            return RunReport(run_date, "incremental", n_new, None, 0, target.count(),
-                             self.table.current_version(), False)
-        version, target_rows = self._commit(staged, target, pending, run_date,
-                                            validate=self.validate_runs)
+            return RunReport(run_date, "incremental", n_new, None, 0, self._rows(before), before, False)
+        if self.table.takes_changes() and batch.columns == stored.columns:
+            target_rows = self._rows(before) + int(ids.get["n"])
+            self.table.commit_changes(path, version)
+            if self.validate_runs:
+                target_rows = unique_key_rows(self.table.read(version=version), ["id"])
+            self.table.publish()
+        else:
+            version, target_rows = self._commit(
+                self.spark.read.parquet(path), None if before is None else self.current(with_meta=True), pending, run_date,
+                validate=self.validate_runs)
+        self._size = (version, target_rows)
         return RunReport(run_date, "incremental", n_new, None, pending, target_rows, version, True)
 
+    def _rows(self, version: int | None) -> int:
+        """The table's rows at ``version``, counted only when the last run did not leave that version."""
+        if version is None:
+            return 0
+        if self._size is None or self._size[0] != version:
+            self._size = (version, self.table.read(version=version, columns=[]).count())
+        return self._size[1]
+
     def load(self, mode: str, records: DataFrame, postal: DataFrame,
              listing: DataFrame | None = None, run_date=None) -> RunReport:
         """Run in ``mode`` 'full' or 'incremental'."""
