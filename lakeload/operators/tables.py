@@ -77,6 +77,9 @@ class VersionedTable:
         self.root = root.rstrip("/")
         self.name = name
         self.keys = list(keys)
+        # Committed versions never change, so what was found out about one is kept.
+        self._chains: dict[int, list[int]] = {}
+        self._schemas: dict[int, StructType] = {}
 
     # -- versions ---------------------------------------------------------
     def _versions(self) -> list[int]:
@@ -91,14 +94,25 @@ class VersionedTable:
 
     def _parts(self, version: int) -> list[int]:
         """The versions whose folders make up ``version``, newest first: changes back to the last full version."""
+        if version in self._chains:
+            return self._chains[version]
         parts = [version]
         for v in self._versions():
             if not self._has(parts[-1], _CHANGES):
                 break
             if v < version and self._has(v, "_SUCCESS"):
                 parts.append(v)
+        self._chains[version] = parts
         return parts
 
+    def _rows_of(self, version: int) -> DataFrame:
+        """Every row in the folders that make up ``version``. Files are opened for their schema only once."""
+        known = self._schemas.get(version)
+        reader = self.spark.read if known is None else self.spark.read.schema(known)
+        rows = reader.parquet(*map(self.version_path, self._parts(version)))
+        self._schemas[version] = rows.schema
+        return rows
+
     def version_path(self, version: int) -> str:
         return f"{self.root}/v{version:08d}"
 
@@ -117,9 +131,8 @@ class VersionedTable:
                 raise FileNotFoundError(f"no committed version under {self.root}")
             df = self.spark.createDataFrame([], schema)
         else:
-            parts = self._parts(version)
-            df = self.spark.read.parquet(*map(self.version_path, parts))
-            if len(parts) > 1:
+            df = self._rows_of(version)
+            if len(self._parts(version)) > 1:
                 if columns is not None:
                     df = df.select(*self.keys, *columns, LOAD_ID)
                 df = pick_greatest(df, self.keys, [LOAD_ID])
@@ -129,31 +142,60 @@ class VersionedTable:
             df = df.drop(*[c for c in META_COLUMNS if c in df.columns])
         return df
 
-    def stored(self, schema: StructType) -> DataFrame:
+    def stored(self, schema: StructType, version: int | None = None) -> DataFrame:
         """Every row of the last full version and of the changes after it, so
         also rows that a later change replaced."""
-        version = self.current_version()
-        if version is None:
-            return self.spark.createDataFrame([], schema)
-        return self.spark.read.parquet(*map(self.version_path, self._parts(version)))
+        version = version or self.current_version()
+        return self.spark.createDataFrame([], schema) if version is None else self._rows_of(version)
 
     # -- writing ----------------------------------------------------------
     def next_version(self) -> int:
         """The number the next write will take (past any abandoned folder)."""
         return max(self._versions(), default=0) + 1
 
-    def takes_changes(self) -> bool:
-        """Whether the next load may store only its changes."""
-        version = self.current_version()
+    def takes_changes(self, version: int | None = None) -> bool:
+        """Whether the load after ``version`` (default: current) may store only its changes."""
+        version = version or self.current_version()
         return bool(self.keys) and version is not None and len(self._parts(version)) <= CHANGES_IN_A_ROW
 
     def commit_changes(self, path: str, version: int) -> int:
         """Make a staged batch the table's ``version``. It holds one stamped row
         for each key that it inserts or replaces, with the table's columns."""
+        before = self.current_version()
         write_text_file(self.spark, f"{path}/{_CHANGES}", "")
         self.move_staged(path, self.version_path(version))
+        if before in self._schemas:
+            self._schemas[version] = self._schemas[before]
         return version
 
+    def upsert_rows(self, df: DataFrame, run_name: str, run_date=None) -> int:
+        """Insert the rows of ``df``, or let them replace those with equal keys
+        (null parts equal), and return their number. Keys must not repeat.
+
+        Only these rows are written, except that every ``CHANGES_IN_A_ROW`` loads
+        the table is also stored as a full version."""
+        before, version = self.current_version(), self.next_version()
+        path, rows = self.stage_rows(stamp_load(df, version, run_date), run_name)
+        if rows == 0:
+            return 0
+        if before is None:
+            self.commit_staged(path, version)
+            return rows
+        full = not self.takes_changes(before)
+        self.commit_changes(path, version)
+        if full:
+            self.write_version(self.read(version=version, with_meta=True), version + 1)
+        return rows
+
+    def read_among(self, schema: StructType, keys: DataFrame) -> DataFrame:
+        """The table's rows whose key is in ``keys`` (no null parts). The others are neither grouped nor sorted."""
+        version = self.current_version()
+        if version is None:
+            return self.read(schema)
+        rows = self._rows_of(version).join(keys.select(*self.keys), self.keys, "left_semi")
+        newest = pick_greatest(rows, self.keys, [LOAD_ID]) if len(self._parts(version)) > 1 else rows
+        return newest.drop(*META_COLUMNS)
+
     def write_version(self, df: DataFrame, version: int | None = None) -> int:
         """Write ``df`` as the next version and return its number.
 
@@ -206,10 +248,10 @@ class VersionedTable:
         return VersionedTable(self.spark, f"{self.root}__{suffix}", name)
 
     # -- catalog ------------------------------------------------------------
-    def publish(self, name: str | None = None) -> str:
-        """Point a catalog view at the current version and return its name."""
+    def publish(self, name: str | None = None, version: int | None = None) -> str:
+        """Point a catalog view at ``version`` (default: current) and return its name."""
         name = name or self.name
-        version = self.current_version()
+        version = version or self.current_version()
         if name is None or version is None:
             raise ValueError("nothing to publish")
         parts = self._parts(version)

@@ -20,10 +20,11 @@ from pyspark.sql import types as T
 
 from lakeload.operators.audit import duplicate_keys, observed, unique_key_rows
 from lakeload.operators.choose import greater, pick_greatest
-from lakeload.operators.incremental import listed_files, new_files, rows_of_files
+from lakeload.operators.incremental import (
+    listed_files, new_files, rows_of_files, rows_of_unread, stored_by_arrival, unread_files)
 from lakeload.operators.incremental import new_file_rows as rows_in_files
 from lakeload.operators.join import (
-    BROADCAST_ROW_LIMIT, FREQUENT_ROW_LIMIT, checked_broadcast, distinct_dimension, enrich, frequent_side, key_presence)
+    FREQUENT_ROW_LIMIT, checked_broadcast, distinct_dimension, enrich, frequent_side, key_presence)
 from lakeload.operators.neighbours import with_neighbours
 from lakeload.operators.schema import aligned_schema, conform
 from lakeload.operators.tables import LOAD_DATE, LOAD_ID, VersionedTable, stamp_load
@@ -399,13 +400,13 @@ class EntityTable:
 
     def dimension(self, postal: DataFrame, frequent: bool = True) -> DataFrame:
         """The distinct postal dimension, size-checked and marked for its join
-        once per table object and postal frame. ``frequent`` loads ship it to
-        the executors only when it is quite small."""
-        key = (id(postal), frequent)
-        if self._dim is None or self._dim[0] != key:
+        once per table object and postal frame. ``frequent`` loads share one
+        stored copy and ship it to the executors only when it is quite small."""
+        if self._dim is None or self._dim[0] is not postal or self._dim[1] != frequent:
             dim = postal_dimension(postal)
-            self._dim = (key, frequent_side(dim) if frequent else checked_broadcast(dim)[0])
-        return self._dim[1]
+            dim = frequent_side(self.table.stage(dim, "postal")[0]) if frequent else checked_broadcast(dim)[0]
+            self._dim = (postal, frequent, dim)
+        return self._dim[2]
 
     def _candidates(self, records: DataFrame, postal: DataFrame, frequent: bool = True) -> DataFrame:
         """Chosen row per id. Record columns beyond the standard ones are
@@ -469,17 +470,13 @@ class EntityTable:
         a run without new rows leaves the table untouched.
         """
         before = self.table.current_version()
-        stored = self.table.stored(self.schema())
+        stored = self.table.stored(self.schema(), before).where(F.col("id").isNotNull())
         # The row of the latest load is the table's row of an id.
         held = stored.groupBy("id").agg(F.max(F.struct(LOAD_ID, F.struct("updated_at", "source_file").alias("rank"))).alias("_last"))
         held = held.select("id", F.col("_last.rank").alias("_held"))
-        named = held.select(F.col("_held.source_file").alias("file_path")).distinct()
-        fresh = listing.select("file_path").distinct().join(named.hint("merge"), "file_path", "left_anti")
+        fresh = unread_files(listing, held.select(F.col("_held.source_file").alias("file_path")))
         fresh, files = observed(fresh, f"new-files-{uuid.uuid4().hex[:8]}", n=F.count(F.lit(1)))
-        fresh = fresh.withColumnRenamed("file_path", "source_file")
-        if checked_broadcast(listing.select("file_path"))[1]:
-            fresh = F.broadcast(fresh)
-        chosen = self._shape(self._candidates(records.join(fresh, "source_file", "left_semi"), postal))
+        chosen = self._shape(self._candidates(rows_of_unread(records, fresh, listing), postal))
         # No target row names a file of this run, so time and file decide between the two rows of an id.
         better = chosen.join(held.hint("merge"), "id", "left").where(
             F.col("_held").isNull() | (F.struct("updated_at", "source_file") > F.col("_held")))
@@ -490,12 +487,12 @@ class EntityTable:
         n_new = int(files.get.get("n") or 0)
         if pending == 0:
             return RunReport(run_date, "incremental", n_new, None, 0, self._rows(before), before, False)
-        if self.table.takes_changes() and batch.columns == stored.columns:
+        if before is not None and self.table.takes_changes(before) and batch.columns == stored.columns:
             target_rows = self._rows(before) + int(ids.get["n"])
             self.table.commit_changes(path, version)
             if self.validate_runs:
                 target_rows = unique_key_rows(self.table.read(version=version), ["id"])
-            self.table.publish()
+            self.table.publish(version=version)
         else:
             version, target_rows = self._commit(
                 self.spark.read.parquet(path), None if before is None else self.current(with_meta=True), pending, run_date,
@@ -535,7 +532,7 @@ def _beating(candidates: DataFrame, target: DataFrame, n_candidates: int) -> Dat
     t = target.select("id", *[F.col(c).alias("_t_" + c) for c in ENRICHED_ORDER])
     t = t.withColumn("_t_amount", F.col("_t_amount").cast("decimal(18,2)"))
     beats = greater([F.col(c) for c in ENRICHED_ORDER], [F.col("_t_" + c) for c in ENRICHED_ORDER])
-    if n_candidates > BROADCAST_ROW_LIMIT:
+    if n_candidates > FREQUENT_ROW_LIMIT:
         paired = candidates.join(t.withColumn("_t_here", F.lit(True)), "id", "left")
         return paired.where(F.col("_t_here").isNull() | beats).select(*candidates.columns)
     matched = t.join(F.broadcast(candidates), "id", "inner")
@@ -560,6 +557,7 @@ def replay_daily_runs(spark: SparkSession, tables_dir: str, variant: str = "upse
     """
     t = _tables(spark, tables_dir)
     records, postal, landing = t.read("entity_records"), t.read("pincode_master"), t.read("landing_files")
+    records = stored_by_arrival(records, landing, ENTITY_FEED)
     table = EntityTable(spark, new_run_dir(spark, f"entities-{variant}"), variant)
     reports = []
     for day in arrival_days(landing, ENTITY_FEED):

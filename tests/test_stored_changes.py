@@ -44,3 +44,15 @@ def test_changes_have_equal_null_keys_and_end_in_a_full_version(spark):
     for rows in (table.read(), spark.table("lake.null_keys").select("k", "v")):
         assert {tuple(r) for r in rows.collect()} == {(None, CHANGES_IN_A_ROW + 1), ("a", 0)}
     assert table.read(version=3).where(F.col("k").isNull()).collect() == [(None, 3)]
+
+
+def test_upserted_rows_are_all_that_is_written(spark):
+    table = VersionedTable(spark, new_run_dir(spark, "t-upserts"), keys=["k"])
+    assert table.upsert_rows(spark.range(100).selectExpr("id AS k", "0 AS v"), "run") == 100
+    for n in range(1, CHANGES_IN_A_ROW + 2):
+        assert table.upsert_rows(spark.createDataFrame([(7, n), (100, n)], "k BIGINT, v INT"), "run") == 2
+    assert spark.read.parquet(table.version_path(2)).count() == 2
+    assert table.takes_changes()  # a full version was written meanwhile
+    changed = table.read().where("v > 0").collect()
+    assert table.read().count() == 101 and {tuple(r) for r in changed} == {(k, CHANGES_IN_A_ROW + 1) for k in (7, 100)}
+    assert table.upsert_rows(table.read().limit(0), "run") == 0
