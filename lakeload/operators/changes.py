@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from lakeload.operators.choose import pick_greatest
-from lakeload.operators.incremental import rows_of_files
+from lakeload.operators.incremental import rows_of_unread, unread_files
 from lakeload.operators.tables import (
     LOAD_DATE, LOAD_ID, VersionedTable, list_names, parquet_folder, publish_query)
 
@@ -72,5 +72,5 @@ class ChangeTable:
 
 def unread_rows(rows: DataFrame, listing: DataFrame, table: ChangeTable, file_col: str = "source_file") -> DataFrame:
     """Rows of the listed files that no change in ``table`` came from."""
-    read = table.changes().select(F.col(file_col).alias("file_path")).distinct()
-    return rows_of_files(rows, listing.select("file_path").distinct().join(read, "file_path", "left_anti"), file_col)
+    read = table.changes().select(F.col(file_col).alias("file_path"))
+    return rows_of_unread(rows, unread_files(listing, read), listing, file_col)

@@ -8,7 +8,7 @@ from pyspark.sql import types as T
 
 from lakeload.operators.changes import CHANGE, ChangeTable, unread_rows
 from lakeload.operators.choose import greater
-from lakeload.operators.incremental import listed_files
+from lakeload.operators.incremental import listed_files, stored_by_arrival
 from lakeload.operators.tables import LOAD_DATE
 from lakeload.plans.entities import (
     ENRICHED_COLUMNS, ENRICHED_ORDER, ENTITY_FEED, arrival_days, choose_latest, enrich_records)
@@ -49,6 +49,7 @@ def entity_change_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every row that a daily run inserted into the entity table or replaced there."""
     tables = TableFolder(spark, tables_dir)
     records, postal, landing = map(tables.read, ("entity_records", "pincode_master", "landing_files"))
+    records = stored_by_arrival(records, landing, ENTITY_FEED)
     table = entity_change_table(spark, new_run_dir(spark, "entity-changes"))
     for day in arrival_days(landing, ENTITY_FEED):
         load_entity_changes(table, records, postal, listed_files(landing, ENTITY_FEED, through_day=day), day)
