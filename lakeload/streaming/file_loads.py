@@ -5,8 +5,9 @@ in its checkpoint which files it has processed, so every file is loaded
 exactly once across stops and restarts. ``trigger(availableNow=True)`` makes
 a run process whatever has landed and stop by itself.
 
-Keyed targets are maintained in ``foreachBatch`` sinks that write a new
-table version per micro-batch (never into the folder being read). A sink
+Keyed targets are maintained in ``foreachBatch`` sinks. Per micro-batch they
+write the rows that it inserts or replaces (never into the folder being read),
+so a batch costs little however large the table is. A sink
 records the batch ids it has applied; Spark replays a batch after a failure,
 and a replayed batch is skipped. The upserts are also idempotent by
 construction (a row only replaces one it beats), so a crash between the write
@@ -28,7 +29,7 @@ from pyspark.sql.streaming import StreamingQuery
 from lakeload.functions.paths import log_path_ids
 from lakeload.functions.times import is_error_level
 from lakeload.operators.tables import VersionedTable, path_exists, write_text_file
-from lakeload.operators.upsert import merge_into, upsert_latest
+from lakeload.operators.upsert import merge_into
 from lakeload.plans import corrections as corr
 from lakeload.plans import entities as ent
 from lakeload.plans import task_logs as logs
@@ -179,13 +180,8 @@ class TaskLogStreamSink(_BatchSink):
         self.target = target
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        staged, n = self.table.stage(logs.collapse_keys(logs.table_rows(batch)), f"batch-{batch_id}")
-        if n == 0:
-            return
-        current = self.target.current()
-        self.table.write_version(upsert_latest(current, staged, logs.KEY, [], null_safe_keys=True,
-                                               batch_rows=n))
-        self.table.publish()
+        if self.table.upsert_rows(logs.collapse_keys(logs.table_rows(batch)), f"batch-{batch_id}"):
+            self.table.publish()
 
 
 def start_task_log_stream(spark: SparkSession, landing: str, target_root: str, checkpoint: str,
@@ -199,20 +195,11 @@ def start_task_log_stream(spark: SparkSession, landing: str, target_root: str, c
 
 
 class GroupUpsertSink(_BatchSink):
-    """Upsert a streaming aggregation's updated groups into a table."""
-
-    def __init__(self, table: VersionedTable, keys: list[str]):
-        super().__init__(table)
-        self.keys = keys
+    """Upsert a streaming aggregation's updated groups into a table with the same keys."""
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        staged, n = self.table.stage(batch, f"groups-{batch_id}")
-        if n == 0:
-            return
-        current = self.table.read(staged.schema)
-        self.table.write_version(upsert_latest(current, staged, self.keys, [], null_safe_keys=True,
-                                               batch_rows=n))
-        self.table.publish()
+        if self.table.upsert_rows(batch, f"groups-{batch_id}"):
+            self.table.publish()
 
 
 def start_level_count_stream(spark: SparkSession, landing: str, target_root: str, checkpoint: str,
@@ -223,8 +210,8 @@ def start_level_count_stream(spark: SparkSession, landing: str, target_root: str
     lines = read_landing_stream(spark, landing, TASK_LOG_SCHEMA, "log_file", file_in_data,
                                 max_files_per_trigger)
     counts = logs.log_level_counts(lines)
-    table = VersionedTable(spark, target_root, "lake.log_level_counts")
-    return _run(counts, GroupUpsertSink(table, ["day", "level"]), checkpoint, "update"), table
+    table = VersionedTable(spark, target_root, "lake.log_level_counts", ["day", "level"])
+    return _run(counts, GroupUpsertSink(table), checkpoint, "update"), table
 
 
 def attempt_aggregates(lines: DataFrame) -> DataFrame:
@@ -245,8 +232,8 @@ def start_attempt_summary_stream(spark: SparkSession, landing: str, target_root:
     """Per-attempt task status maintained as log files land."""
     lines = read_landing_stream(spark, landing, TASK_LOG_SCHEMA, "log_file", file_in_data,
                                 max_files_per_trigger)
-    table = VersionedTable(spark, target_root, "lake.task_attempts")
-    return _run(attempt_aggregates(lines), GroupUpsertSink(table, ["log_file"]), checkpoint, "update"), table
+    table = VersionedTable(spark, target_root, "lake.task_attempts", ["log_file"])
+    return _run(attempt_aggregates(lines), GroupUpsertSink(table), checkpoint, "update"), table
 
 
 def attempt_summary_view(table: VersionedTable) -> DataFrame:
