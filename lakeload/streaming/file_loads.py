@@ -28,6 +28,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from lakeload.functions.paths import log_path_ids
 from lakeload.functions.times import is_error_level
+from lakeload.operators.join import FREQUENT_ROW_LIMIT
 from lakeload.operators.tables import VersionedTable, path_exists, write_text_file
 from lakeload.operators.upsert import merge_into
 from lakeload.plans import corrections as corr
@@ -106,13 +107,12 @@ class EntityStreamSink(_BatchSink):
         cands, n = self.table.stage(self.target._candidates(batch, self.postal), f"cand-{batch_id}")
         if n == 0:
             return
-        current = self.target.current(with_meta=True).drop("_load_id", "_load_date")
-        winners = ent.as_text_amount(ent._beating(cands, current, n).select(*ent.ENRICHED_COLUMNS))
-        staged, pending = self.table.stage(winners, f"batch-{batch_id}")
-        if pending == 0:
-            return
-        self.table.write_version(merge_into(current, staged, ["id"], batch_rows=pending))
-        self.table.publish()
+        # Few candidates are shipped to the table's rows; more of them meet in a shuffle.
+        ids = F.broadcast(cands.select("id")) if n <= FREQUENT_ROW_LIMIT else cands.select("id").hint("merge")
+        held = self.table.read_among(self.target.schema(), ids)
+        winners = ent.as_text_amount(ent._beating(cands, held, n).select(*ent.ENRICHED_COLUMNS))
+        if self.table.upsert_rows(winners, f"batch-{batch_id}"):
+            self.table.publish()
 
 
 def start_entity_stream(spark: SparkSession, landing: str, postal: DataFrame, target_root: str,
