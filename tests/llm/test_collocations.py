@@ -84,3 +84,9 @@ def test_double_array_finds_its_phrases_and_no_others(n_symbols, n):
     for row, a, b in zip(made.tolist(), two.tolist(), three.tolist(), strict=True):
         assert (a > 0) == (tuple(row[:2]) in prefixes) and ends.get(tuple(row[:2]), a) == a
         assert b == ends.get(tuple(row), 0)
+
+
+def test_places_of_counters_take_three_bytes():
+    places = np.array([0, 1, 255, 65_535, 65_536, (1 << module.SLICE_BITS) - 1], np.uint32)
+    packed = module.pack_places(places)
+    assert len(packed) == 3 * len(places) and module.unpack_places(packed).tolist() == places.tolist()
